@@ -20,32 +20,35 @@ _SCHEME_RE = "^([A-Za-z][A-Za-z0-9+.\\-]*):"
 
 def _clean(col: Column) -> Column:
     # Tabs and line breaks are removed anywhere; leading controls and spaces are stripped.
-    return F.regexp_replace(F.regexp_replace(col, "[\\t\\r\\n]", ""), "^[\\x00-\\x20]+", "")
+    return F.regexp_replace(col, "^[\\x00-\\x20]+|[\\t\\r\\n]", "")
+
+
+# scheme ':' and an optional '//authority'
+_HEAD_RE = "^([A-Za-z][A-Za-z0-9+.\\-]*:(?://[^/?#]*)?)"
+# the path after the head
+_PATH_RE = "^[A-Za-z][A-Za-z0-9+.\\-]*:(?://[^/?#]*)?([^?#]*)"
+# '?query' when the query is not empty
+_QUERY_RE = "^[^?#]*(\\?[^#]+)"
+# an authority whose port is empty or not a number
+_BAD_PORT_RE = "^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^@/?#]*@)?(?:\\[[^\\]/?#]*\\]|[^:/?#]*):(?![0-9]+(?:[/?#]|$))"
 
 
 def canonical_url(col: Column) -> Column:
-    """Canonical form of an absolute URL, NULL for other schemes."""
+    """Canonical form of an absolute URL, NULL for other schemes or a malformed port.
+
+    The expression is kept small on purpose: the input appears once per
+    URL part, so canonical keys of derived URLs stay inside whole-stage
+    code generation.
+    """
     u = _clean(col)
-    scheme = F.lower(F.regexp_extract(u, _SCHEME_RE, 1))
-    rest = F.regexp_replace(u, _SCHEME_RE, "")
-    rest = F.regexp_replace(rest, "#[\\s\\S]*$", "")
-    has_auth = rest.startswith("//")
-    authority = F.when(has_auth, F.regexp_extract(rest, "^//([^/?]*)", 1)).otherwise(F.lit(""))
-    after = F.when(has_auth, F.regexp_replace(rest, "^//[^/?]*", "")).otherwise(rest)
-    qpos = F.instr(after, "?")
-    path = F.when(qpos > 0, F.substring(after, F.lit(1), qpos - 1)).otherwise(after)
-    query = F.when(qpos > 0, F.substring(after, qpos + 1, F.lit(1 << 30))).otherwise(F.lit(""))
-    path = F.regexp_replace(path, ";[^/]*$", "")  # ;params of the last segment
-    path = F.regexp_replace(path, "/+$", "")
+    head = F.lower(F.regexp_extract(u, _HEAD_RE, 1))
+    head = F.regexp_replace(head, ":$", "://")
+    # ';params' of the last segment and trailing slashes go; an empty path becomes '/'
+    path = F.regexp_replace(F.regexp_extract(u, _PATH_RE, 1), "/*(;[^/]*)?/*$", "")
     path = F.when(path == "", F.lit("/")).when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
-    out = F.concat(
-        scheme,
-        F.lit("://"),
-        F.lower(authority),
-        path,
-        F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
-    )
-    return F.when(scheme.isin("http", "https"), out)
+    query = F.regexp_extract(u, _QUERY_RE, 1)
+    ok = u.rlike("^(?i)https?:") & ~u.rlike(_BAD_PORT_RE)
+    return F.when(ok, F.concat(head, path, query))
 
 
 def ensure_scheme(col: Column) -> Column:
@@ -57,8 +60,7 @@ def ensure_scheme(col: Column) -> Column:
 
 def authority(col: Column) -> Column:
     """The ``//authority`` part of an absolute URL as written, '' when absent."""
-    rest = F.regexp_replace(_clean(col), _SCHEME_RE, "")
-    return F.when(rest.startswith("//"), F.regexp_extract(rest, "^//([^/?#]*)", 1)).otherwise(F.lit(""))
+    return F.regexp_extract(_clean(col), "^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)", 1)
 
 
 def host_of(col: Column) -> Column:

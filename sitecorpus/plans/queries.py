@@ -194,3 +194,316 @@ def crawl_reach(spark: SparkSession, folder: str) -> DataFrame:
     seeds = C.seed_expand(starts, rules)
     prioritized = C.link_prioritize(C.start_page_links(resolved, fetches, latest, 1000), sitemap)
     return C.crawl_reach(resolved, ir_hosts, seeds, prioritized, fetches, latest, rules)
+
+
+def site_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl every company's site from the archive, then ingest the latest fetch of each visited page.
+
+    Columns: ``company_id, url, depth, visit_rank, fetch_id, outcome,
+    source_id, document_id``; pages without any fetch have NULL outcome.
+    """
+    from ..operators import ingest as I
+
+    fetches = _fetches(spark, folder)
+    visits = crawl_reach(spark, folder)
+    latest = C.latest_fetches(fetches).select(F.col("key").alias("url"), "fetch_id")
+    visited = visits.join(latest, "url", "left")
+    wanted = fetches.join(visited.select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct(), "fetch_id", "left_semi")
+    outcomes = I.ingest_batch(
+        read_table(spark, folder, "source_state"), read_table(spark, folder, "document_versions"), wanted
+    ).select("fetch_id", "outcome", "source_id", "document_id")
+    return visited.join(outcomes, "fetch_id", "left").select(
+        "company_id", "url", "depth", "visit_rank", "fetch_id", "outcome", "source_id", "document_id"
+    )
+
+
+# ---------------------------------------------------------------- documents and PDFs
+
+
+def text_date_extract(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import documents as D
+
+    return D.text_date_extract(read_table(spark, folder, "document_versions"))
+
+
+def pdf_text_assemble(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import documents as D
+
+    return D.pdf_text_assemble(read_table(spark, folder, "pdf_decoded"))
+
+
+def pdf_date_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import documents as D
+
+    return D.pdf_date_resolve(read_table(spark, folder, "pdf_decoded"))
+
+
+def pdf_report_index(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import documents as D
+
+    return D.pdf_report_index(_fetches(spark, folder), read_table(spark, folder, "pdf_decoded"))
+
+
+# ---------------------------------------------------------------- stored contacts
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "document_versions")
+
+
+def phone_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import contacts as K
+
+    return K.phone_normalize(_documents(spark, folder))
+
+
+def contacts_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import contacts as K
+
+    return K.contacts_flatten(_documents(spark, folder))
+
+
+def contacts_sync(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import contacts as K
+
+    return K.contacts_sync(_documents(spark, folder))
+
+
+def contacts_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the contact export as one CSV with a header to a fresh folder and read it back."""
+    from ..operators import contacts as K
+    from ..session import scratch_path
+
+    docs = _documents(spark, folder)
+    rows = K.contacts_export_rows(K.contacts_sync(docs), docs)
+    path = scratch_path(spark, "contacts-csv")
+    K.write_contacts_csv(rows, path)
+    schema = ", ".join(f"{c} string" for c in rows.columns)
+    return spark.read.option("header", True).schema(schema).csv(path)
+
+
+def contact_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import contacts as K
+
+    found = K.contact_lookup(
+        K.contacts_sync(_documents(spark, folder)), emails=["ir@norrvik.test", "IR@NORRVIK.EXAMPLE"], phones=["0812345678"]
+    )
+    return found.select("document_id", "email_norm", "phone_norm", "name", "role")
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def _sources(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "source_state")
+
+
+def url_list_scan(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import ingest as I
+
+    return I.url_list_scan(read_table(spark, folder, "url_list_lines"))
+
+
+def source_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import ingest as I
+
+    return I.source_upsert(_sources(spark, folder), _fetches(spark, folder))
+
+
+def document_append(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import ingest as I
+
+    added = I.document_append(_sources(spark, folder), _documents(spark, folder), _fetches(spark, folder))
+    return added.select("url_key", "checksum_sha256", "doc_type", "html_snapshot_url", "pdf_blob_url", "lang", "created_at")
+
+
+def latest_document(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import ingest as I
+
+    return I.latest_document(_sources(spark, folder), _documents(spark, folder))
+
+
+def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import ingest as I
+
+    return I.ingest_batch(_sources(spark, folder), _documents(spark, folder), _fetches(spark, folder))
+
+
+def blob_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import ingest as I
+
+    blobs = I.blob_dedup(_sources(spark, folder), _documents(spark, folder), _fetches(spark, folder))
+    return blobs.select("checksum_sha256", "content_type", "content_length", "created_at")
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import ingest as I
+
+    return I.snapshot_diff(_sources(spark, folder), _fetches(spark, folder))
+
+
+def content_history(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import ingest as I
+
+    return I.content_history(_fetches(spark, folder))
+
+
+def fetch_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``fetches`` through the micro-batch ingest into a fresh work folder."""
+    from ..session import scratch_path
+    from ..streaming.fetch_ingest import run_stream
+
+    fetches = _fetches(spark, folder)
+    out = run_stream(
+        spark,
+        folder,
+        _sources(spark, folder),
+        _documents(spark, folder),
+        scratch_path(spark, "fetch-stream"),
+        fetches.schema,
+        path_glob="fetches.parquet",
+    )
+    return out.select("fetch_id", "url_key", "outcome", "http_status", "checksum_sha256", "error")
+
+
+def corpus_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Round trip of the typed corpus tables: rows written, rows read back, and rows after a reset."""
+    from ..schemas import CORPUS_TABLES
+    from ..session import scratch_path
+    from ..sources import corpus as W
+
+    root = scratch_path(spark, "corpus")
+    parts = []
+    for name, schema in CORPUS_TABLES.items():
+        df = read_table(spark, folder, name)
+        path = f"{root}/{name}"
+        W.write_table(df, path, schema)
+        back = W.read_table(spark, path, schema)
+        reset_path = f"{root}/{name}-reset"
+        W.reset_table(spark, reset_path, schema)
+        parts.append(
+            back.agg(F.count(F.lit(1)).alias("rows_read")).select(
+                F.lit(name).alias("table_name"),
+                F.lit(len(back.columns)).alias("columns"),
+                "rows_read",
+                F.lit(spark.read.parquet(reset_path).count()).cast("bigint").alias("rows_after_reset"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- inventory
+
+
+def _scans(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "file_scans")
+
+
+def file_classify(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    return V.file_classify(_scans(spark, folder))
+
+
+def directory_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    return V.directory_upsert(_scans(spark, folder))
+
+
+def file_version_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    return V.file_version_upsert(_scans(spark, folder))
+
+
+def file_tombstone(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    return V.file_tombstone(_scans(spark, folder))
+
+
+def inventory_history(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    return V.inventory_history(_scans(spark, folder)).drop("root")
+
+
+def dir_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    return V.dir_stats(_scans(spark, folder))
+
+
+def largest_files(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    return V.largest_files(_scans(spark, folder), 10)
+
+
+def recent_files(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    return V.recent_files(_scans(spark, folder), 10)
+
+
+def file_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import inventory as V
+
+    scans = _scans(spark, folder)
+    wanted = scans.where((F.col("scan_id") == 1) & (F.col("rel_dir") == "pdf/norrvik") & F.col("checksum_sha256").isNotNull())
+    found = V.file_lookup(V.inventory_history(scans), wanted.select("checksum_sha256"), ["README", "index.json"])
+    return found.select("rel_dir", "name", "version_num", "checksum_sha256")
+
+
+# ---------------------------------------------------------------- quality and search
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import quality as Q
+
+    return Q.constraint_audit(
+        _companies(spark, folder), _sources(spark, folder), _documents(spark, folder), read_table(spark, folder, "figures")
+    )
+
+
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import quality as Q
+
+    sources = _sources(spark, folder)
+    doomed = sources.where(F.col("http_status").isin(404, 410)).select("source_id")
+    return Q.cascade_delete(sources, _documents(spark, folder), read_table(spark, folder, "figures"), doomed)["removed"]
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import quality as Q
+    from ..sources.tables import try_read_table
+
+    return Q.table_counts(
+        spark,
+        {
+            "source": try_read_table(spark, folder, "source_state"),
+            "document": try_read_table(spark, folder, "document_versions"),
+            "asset": try_read_table(spark, folder, "asset"),
+            "figure": try_read_table(spark, folder, "figures"),
+        },
+    )
+
+
+def fulltext_search(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import quality as Q
+
+    return Q.fulltext_search(_documents(spark, folder), "utdelning kvartalet")
+
+
+def figure_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    import datetime as dt
+
+    from ..operators import quality as Q
+
+    return Q.figure_lookup(
+        read_table(spark, folder, "figures"), ["revenue", "ebit"], dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+    )
