@@ -183,12 +183,16 @@ def link_prioritize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Breadth-first reach of every company's site within depth 2 and 60 pages."""
+    from ..session import cut_lineage
+
     fetches = _fetches(spark, folder)
     companies = _companies(spark, folder)
-    latest = C.latest_fetches(fetches)
-    rules = C.robots_rules_parse(fetches, latest)
+    # The latest-fetch index and the robots rules feed every depth: write them once.
+    latest = cut_lineage(C.latest_fetches(fetches))
+    rules = cut_lineage(C.robots_rules_parse(fetches, latest))
     starts = C.crawl_starts(companies)
-    resolved = C.start_url_resolve(companies, latest)
+    resolved = cut_lineage(C.start_url_resolve(companies, latest))
     sitemap = C.sitemap_scan(starts, fetches, latest)
     ir_hosts = C.ir_host_discover(starts, C.start_page_links(starts, fetches, latest, 2000), sitemap, latest)
     seeds = C.seed_expand(starts, rules)
