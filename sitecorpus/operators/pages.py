@@ -238,31 +238,35 @@ def phone_extract(facts: DataFrame) -> DataFrame:
     return facts.select("fetch_id", phones_in_text(visible_text(F.col("lines"))).alias("phones"))
 
 
-def host_summary(fetches: DataFrame, facts: DataFrame, links: DataFrame) -> DataFrame:
+def host_summary(facts: DataFrame, max_links: int = 500) -> DataFrame:
     """Per host: pages, headings, distinct outgoing links and published addresses.
 
-    ``facts`` are the parsed pages with status below 400 and ``links`` their
-    ``link_extract`` rows.  Per-page figures are computed map-side; only the
-    small per-page rows are shuffled to the host aggregation.
+    ``facts`` are the parsed pages with status below 400.  Everything comes
+    from one pass over the parsed pages: each page contributes one row per
+    outgoing link and per address (plus one row carrying its own counts), and
+    a single aggregation per host counts distinct links and collects the
+    distinct addresses with map-side partial aggregation, so a large host
+    never gathers its raw rows in one place.
     """
+    from .links import page_links
+
     per_page = facts.select(
         F.lower(authority(F.col("url"))).alias("host"),
-        "fetch_id",
         F.size(heading_list(F.col("h1"), F.col("h2"))).alias("n_headings"),
         page_emails(F.col("html"), F.col("anchors"), F.col("email_elems")).alias("emails"),
+        page_links(F.col("anchors"), max_links).alias("links"),
     )
-    base = per_page.groupBy("host").agg(
-        F.count("*").alias("pages"),
-        F.sum("n_headings").cast("bigint").alias("headings"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("emails")))).alias("emails"),
-    )
-    link_hosts = (
-        links.join(per_page.select("fetch_id", "host"), "fetch_id")
-        .select("host", "dst_url")
-        .distinct()
-        .groupBy("host")
-        .agg(F.count("*").alias("links"))
-    )
-    return base.join(link_hosts, "host", "left").select(
-        "host", "pages", "headings", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"), "emails"
-    )
+    item = "struct<kind:int,value:string>"
+    items = F.concat(
+        F.array(F.struct(F.lit(0).alias("kind"), F.lit(None).cast("string").alias("value"))),
+        F.transform("links", lambda u: F.struct(F.lit(1).alias("kind"), u.alias("value"))),
+        F.transform("emails", lambda e: F.struct(F.lit(2).alias("kind"), e.alias("value"))),
+    ).cast(f"array<{item}>")
+    rows = per_page.select("host", "n_headings", F.explode(items).alias("it"))
+    is_page = F.col("it.kind") == 0
+    return rows.groupBy("host").agg(
+        F.count_if(is_page).alias("pages"),
+        F.coalesce(F.sum(F.when(is_page, F.col("n_headings"))), F.lit(0)).cast("bigint").alias("headings"),
+        F.count_distinct(F.when(F.col("it.kind") == 1, F.col("it.value"))).alias("links"),
+        F.array_sort(F.collect_set(F.when(F.col("it.kind") == 2, F.col("it.value")))).alias("emails"),
+    ).select("host", "pages", "headings", F.col("links").cast("bigint"), "emails")

@@ -95,8 +95,7 @@ def contacts_assemble(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per host: pages, headings, distinct outgoing links and published addresses."""
-    facts = _facts(spark, folder, ok_only=True)
-    return P.host_summary(_fetches(spark, folder), facts, L.link_extract(facts))
+    return P.host_summary(_facts(spark, folder, ok_only=True))
 
 
 # ---------------------------------------------------------------- links and URLs
