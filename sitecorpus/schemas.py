@@ -8,28 +8,38 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-PERSON = "struct<email:string,name:string,role:string,phone:string>"
-CONTACTS = f"struct<emails:array<string>,phones:array<string>,people:array<{PERSON}>>"
+S, L, I, B, TS = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType(), T.TimestampType()
+STRINGS = T.ArrayType(S)
 
-SOURCE = T.StructType.fromDDL(
-    "source_id string, company_id bigint, url string, source_type string, discovered_at timestamp, "
-    "last_fetched_at timestamp, http_status int, etag string, checksum_sha256 string, robots_allowed boolean"
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+PERSON = _struct(("email", S), ("name", S), ("role", S), ("phone", S))
+CONTACTS = _struct(("emails", STRINGS), ("phones", STRINGS), ("people", T.ArrayType(PERSON)))
+
+SOURCE = _struct(
+    ("source_id", S), ("company_id", L), ("url", S), ("source_type", S), ("discovered_at", TS),
+    ("last_fetched_at", TS), ("http_status", I), ("etag", S), ("checksum_sha256", S), ("robots_allowed", B),
 )
-DOCUMENT = T.StructType.fromDDL(
-    "document_id string, source_id string, doc_type string, published_at timestamp, title string, "
-    "text_plain string, html_snapshot_url string, pdf_blob_url string, lang string, blob_id string, "
-    f"created_at timestamp, headings array<string>, contacts {CONTACTS}, tags array<string>, checksum_sha256 string"
+DOCUMENT = _struct(
+    ("document_id", S), ("source_id", S), ("doc_type", S), ("published_at", TS), ("title", S),
+    ("text_plain", S), ("html_snapshot_url", S), ("pdf_blob_url", S), ("lang", S), ("blob_id", S),
+    ("created_at", TS), ("headings", STRINGS), ("contacts", CONTACTS), ("tags", STRINGS), ("checksum_sha256", S),
 )
-FIGURE = T.StructType.fromDDL(
-    "figure_id string, document_id string, metric_key string, metric_label_raw string, period_start date, "
-    "period_end date, value_num decimal(38,10), currency string, unit_raw string, normalized_to string, notes string"
+FIGURE = _struct(
+    ("figure_id", S), ("document_id", S), ("metric_key", S), ("metric_label_raw", S), ("period_start", T.DateType()),
+    ("period_end", T.DateType()), ("value_num", T.DecimalType(38, 10)), ("currency", S), ("unit_raw", S),
+    ("normalized_to", S), ("notes", S),
 )
-BLOB = T.StructType.fromDDL(
-    "blob_id string, content_type string, content_length bigint, checksum_sha256 string, data binary, created_at timestamp"
+BLOB = _struct(
+    ("blob_id", S), ("content_type", S), ("content_length", L), ("checksum_sha256", S), ("data", T.BinaryType()),
+    ("created_at", TS),
 )
-CONTACT = T.StructType.fromDDL(
-    "document_id string, name string, role string, email string, phone_raw string, phone_digits string, "
-    "email_norm string, phone_norm string, source string"
+CONTACT = _struct(
+    ("document_id", S), ("name", S), ("role", S), ("email", S), ("phone_raw", S), ("phone_digits", S),
+    ("email_norm", S), ("phone_norm", S), ("source", S),
 )
 
 CORPUS_TABLES = {"source_state": SOURCE, "document_versions": DOCUMENT, "figures": FIGURE}
