@@ -19,11 +19,11 @@ def emails_in(text: Column) -> Column:
 def mailto_target(href: Column) -> Column:
     """Text after the first ':' up to the first '?' of a ``mailto:`` href (any case), else NULL.
 
-    The href is trimmed before the test, but the target is taken from the
-    href as written, neither validated nor lower-cased.
+    The href is trimmed first; the target is neither validated nor lower-cased.
     """
-    is_mailto = F.lower(utrim(href)).startswith("mailto:")
-    after = F.substring(href, F.instr(href, ":") + 1, 1 << 30)
+    h = utrim(href)
+    is_mailto = F.lower(h).startswith("mailto:")
+    after = F.substring(h, F.instr(h, ":") + 1, 1 << 30)
     target = F.substring_index(after, "?", 1)
     return F.when(is_mailto & (target != ""), target)
 
