@@ -307,6 +307,18 @@ def url_list_scan(spark: SparkSession, folder: str) -> DataFrame:
     return I.url_list_scan(read_table(spark, folder, "url_list_lines"))
 
 
+def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses for every URL of the CSV URL lists, from the fetch archive."""
+    from ..operators import ingest as I
+
+    urls = I.url_list_scan(read_table(spark, folder, "url_list_lines"))
+    got = I.fetch_responses(urls, _fetches(spark, folder))
+    return got.select(
+        "list_id", "line_no", "url", "fetch_id", "fetched_at", "http_status", "content_type", "etag",
+        F.sha2("body", 256).alias("checksum_sha256"), "error",
+    )
+
+
 def source_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import ingest as I
 
