@@ -119,13 +119,27 @@ def people_merge(context_people: DataFrame, line_people: DataFrame) -> DataFrame
     )
 
 
-def contacts_assemble(facts: DataFrame, merged_people: DataFrame) -> DataFrame:
-    """Nested contacts value per HTML page: sorted emails, and phones and people when non-empty."""
-    base = facts.select(
+def contact_facts(facts: DataFrame) -> DataFrame:
+    """Parsed pages narrowed to what the contact jobs read: address elements, lines, and the
+    page's address and phone sets (so the raw HTML can be dropped)."""
+    return facts.select(
         "fetch_id",
+        "email_elems",
+        "lines",
         page_emails(F.col("html"), F.col("anchors"), F.col("email_elems")).alias("emails"),
         phones_in_text(visible_text(F.col("lines"))).alias("phones"),
     )
+
+
+def contacts_assemble(facts: DataFrame, merged_people: DataFrame) -> DataFrame:
+    """Nested contacts value per HTML page: sorted emails, and phones and people when non-empty.
+
+    ``facts`` are parsed pages or their ``contact_facts``.
+    """
+    if "emails" in facts.columns:
+        base = facts.select("fetch_id", "emails", "phones")
+    else:
+        base = contact_facts(facts).select("fetch_id", "emails", "phones")
     people = merged_people.groupBy("fetch_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", F.struct("email", "name", "role", "phone").alias("p")))),

@@ -81,14 +81,26 @@ def people_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     return PP.people_from_lines(_facts(spark, folder)).select("fetch_id", "email", "name", "role")
 
 
+def _contact_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The parts of the parsed pages the contact jobs read, written once to the shared folder.
+
+    Several jobs branch off the parsed pages; materialising this narrow
+    projection (addresses and phones already reduced, raw HTML dropped)
+    keeps the parse from running once per branch.
+    """
+    from ..session import cut_lineage
+
+    return cut_lineage(PP.contact_facts(_facts(spark, folder)))
+
+
 def people_merge(spark: SparkSession, folder: str) -> DataFrame:
-    facts = _facts(spark, folder)
+    facts = _contact_facts(spark, folder)
     merged = PP.people_merge(PP.people_from_context(facts), PP.people_from_lines(facts))
     return merged.select("fetch_id", "email", "name", "role", "phone")
 
 
 def contacts_assemble(spark: SparkSession, folder: str) -> DataFrame:
-    facts = _facts(spark, folder)
+    facts = _contact_facts(spark, folder)
     merged = PP.people_merge(PP.people_from_context(facts), PP.people_from_lines(facts))
     return PP.contacts_assemble(facts, merged)
 
