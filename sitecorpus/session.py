@@ -73,8 +73,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per SparkContext.
 
     Jobs that run Python on executors (the page parser, the sitemap reader)
-    call this; it zips the installed package on the driver and adds it with
-    ``addPyFile``, the programmatic form of ``--py-files``.
+    call this.  In local mode it zips the package and adds it with
+    ``addPyFile``, the programmatic form of ``--py-files``; on a cluster the
+    package must be installed on the executors or submitted with
+    ``--py-files``.
     """
     import os
     import zipfile
@@ -82,6 +84,11 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, _SHIPPED_ATTR, False):
         return
+    if not sc.master.startswith("local"):
+        # On a cluster the package is installed on the executors or passed
+        # with --py-files; nothing is written to a machine-local folder.
+        setattr(sc, _SHIPPED_ATTR, True)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="sitecorpus-pyfiles-")
     archive = os.path.join(out_dir, "sitecorpus.zip")
