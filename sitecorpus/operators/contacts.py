@@ -17,7 +17,10 @@ from ..functions.phones import format_phone
 from ..functions.text import digits_only
 
 FLAT_TYPE = "struct<source:string,rank:int,pos:int,name:string,role:string,email:string,phone_raw:string,phone_digits:string>"
-_NULL = F.lit(None).cast("string")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def phone_normalize(documents: DataFrame) -> DataFrame:
@@ -45,14 +48,14 @@ def _entries(contacts: Column) -> Column:
         contacts["emails"],
         lambda e, i: F.struct(
             F.lit("emails").alias("source"), F.lit(1).alias("rank"), i.alias("pos"),
-            _NULL.alias("name"), _NULL.alias("role"), e.alias("email"), _NULL.alias("phone_raw"), _NULL.alias("phone_digits"),
+            _null().alias("name"), _null().alias("role"), e.alias("email"), _null().alias("phone_raw"), _null().alias("phone_digits"),
         ),
     )
     phones = F.transform(
         contacts["phones"],
         lambda ph, i: F.struct(
             F.lit("phones").alias("source"), F.lit(2).alias("rank"), i.alias("pos"),
-            _NULL.alias("name"), _NULL.alias("role"), _NULL.alias("email"), ph.alias("phone_raw"), digits_only(ph).alias("phone_digits"),
+            _null().alias("name"), _null().alias("role"), _null().alias("email"), ph.alias("phone_raw"), digits_only(ph).alias("phone_digits"),
         ),
     )
     return F.concat(F.coalesce(people, empty), F.coalesce(emails, empty), F.coalesce(phones, empty))
