@@ -51,8 +51,8 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def content_key(doc_id: Column, text: Column) -> Column:
-    """Names a document by its id and text, so that rows sharing an id but not a text stay apart."""
-    return F.struct(F.coalesce(doc_id.cast("long"), F.lit(-1)).alias("id"), F.xxhash64(doc_id, text).alias("hash"))
+    """Names a document by its id and text, so that rows sharing an id but not a text stay apart; null ids sort last."""
+    return F.struct(F.coalesce(doc_id.cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(doc_id, text).alias("hash"))
 
 
 def with_place(rows: DataFrame, group: list[str], buckets: list[str], order: list[Column], name: str) -> DataFrame:

@@ -125,6 +125,17 @@ def languages_learned_from(docs: DataFrame) -> LanguageModel | None:
     return train_languages(docs.where(~is_held_out(F.col("doc_id"))))
 
 
+def in_known_languages(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose language is recognised with at least ``least_score``, unchanged.
+
+    The languages are learned from the column ``lang`` of the same rows; if it
+    has none, no row is recognised.
+    """
+    ship_package(docs.sparkSession)
+    found = docs.select(predict_language(languages_learned_from(docs), F.col("text")).alias("found"), F.struct("*").alias("row"))
+    return found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= least_score)).select("row.*")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, with the documents not learned from marked."""
     docs = table(spark, folder, "documents")

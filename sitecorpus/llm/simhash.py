@@ -14,10 +14,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitecorpus.llm.common import store, table
+from sitecorpus.llm.common import content_key, store, table
 from sitecorpus.llm.components import connected_components
 from sitecorpus.session import ship_package
 
@@ -90,6 +90,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 3, bl
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, **limits) -> DataFrame:
+    """Of each near-duplicate group, the row with the smallest ``doc_id`` (null last), unchanged.
+
+    Exactly one row stays, also where a row is repeated as a whole.
+    """
+    key = content_key(F.col("doc_id"), F.col("text"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), **limits)
+    kept = store(groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct(), "kept")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(kept, "key", "left_semi")
+    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+    return numbered.where("copy = 1").select("row.*")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicate_groups(table(spark, folder, "documents"))
