@@ -43,8 +43,8 @@ def canonical_url(col: Column) -> Column:
     u = _clean(col)
     head = F.lower(F.regexp_extract(u, _HEAD_RE, 1))
     head = F.regexp_replace(head, ":$", "://")
-    # ';params' of the last segment and trailing slashes go; an empty path becomes '/'
-    path = F.regexp_replace(F.regexp_extract(u, _PATH_RE, 1), "/*(;[^/]*)?/*$", "")
+    # trailing slashes and ';params' go, however they follow each other; an empty path becomes '/'
+    path = F.regexp_replace(F.regexp_extract(u, _PATH_RE, 1), "(?:/|;[^/;]*+)++$", "")
     path = F.when(path == "", F.lit("/")).when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
     query = F.regexp_extract(u, _QUERY_RE, 1)
     ok = u.rlike("^(?i)https?:") & ~u.rlike(_BAD_PORT_RE)

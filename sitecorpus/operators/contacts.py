@@ -120,15 +120,24 @@ def contacts_export_rows(contacts: DataFrame, documents: DataFrame) -> DataFrame
     )
 
 
+# Quotes are doubled and blanks kept, so that any value survives the round trip.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_contacts_csv(rows: DataFrame, path: str) -> None:
     """Write the export as one CSV file with a header row.
 
     The rows are computed in parallel; only the final write is a single task,
     which is what one file means.
     """
-    rows.repartition(1).sortWithinPartitions("document_id", "email_norm", "phone_norm").write.mode("errorifexists").option(
-        "header", True
-    ).csv(path)
+    rows.repartition(1).sortWithinPartitions("document_id", "email_norm", "phone_norm").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def read_contacts_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read the export back; CSV can't tell '' from NULL, and the key columns are never NULL."""
+    schema = ", ".join(f"{c} string" for c in columns)
+    rows = spark.read.options(**CSV_OPTIONS, multiLine=True).schema(schema).csv(path)
+    return rows.fillna("", ["email_norm", "phone_norm"])
 
 
 def contact_lookup(

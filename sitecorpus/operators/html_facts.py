@@ -18,6 +18,7 @@ at the end are closed.  ``script`` and ``style`` content is raw text, so a
 from __future__ import annotations
 
 import json
+import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -33,6 +34,13 @@ VOID_TAGS = frozenset(
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
 RAW_TEXT_TAGS = frozenset({"script", "style"})
+# Elements inside a line of text; all others start a new block.
+INLINE_TAGS = frozenset("a abbr b big br cite code em font i mark q s small span strong sub sup time u".split())
+# Where an article stands, from the widest to the narrowest.
+REGION_TAGS = {"body": 1, "main": 2, "article": 3}
+# Parts of a page that aren't its content, by tag and by class.
+ASIDE_TAGS = frozenset("nav header footer aside noscript template title head button select textarea label".split())
+ASIDE_CLASS = re.compile("ad|ads|advert.*|banner|cookie.*|comments?|sidebar|share|social|newsletter|breadcrumbs?")
 
 PAGE_FACTS_SCHEMA = T.StructType(
     [
@@ -108,8 +116,8 @@ PAGE_FACTS_SCHEMA = T.StructType(
             T.ArrayType(
                 T.StructType(
                     [
-                        T.StructField("tags", T.ArrayType(T.StringType())),
-                        T.StructField("classes", T.ArrayType(T.StringType())),
+                        T.StructField("region", T.StringType()),
+                        T.StructField("aside", T.BooleanType()),
                         T.StructField("text", T.StringType()),
                     ]
                 )
@@ -208,22 +216,110 @@ def _text_spaced(node):
     return " ".join(p for p in (s.strip() for s in _strings(node)) if p)
 
 
-def _sibling_text(sib):
-    if isinstance(sib, _Text):
-        return sib.data.strip()
-    return _text_spaced(sib)
+def _is_address(node):
+    """Whether an element publishes an e-mail address, plain or obfuscated."""
+    href = node.attrs.get("href") if node.tag == "a" else None
+    return "data-cfemail" in node.attrs or (href is not None and href.strip().lower().startswith("mailto:"))
 
 
-def _near_text(node, max_chars=400):
-    """Text around an element: up to three previous siblings, the parent's text, up to three next."""
-    parent = node.parent
-    siblings = parent.children if parent is not None else [node]
-    idx = next(i for i, s in enumerate(siblings) if s is node)
-    prev = [_sibling_text(s) for s in reversed(siblings[max(0, idx - 3) : idx])]
-    nxt = [_sibling_text(s) for s in siblings[idx + 1 : idx + 4]]
-    own = [_text_spaced(parent)] if parent is not None and parent.tag != "[document]" else []
-    parts = prev[::-1] + own + nxt
-    return " ".join(p for p in parts if p)[:max_chars]
+class _AddressContexts:
+    """The words that go with each address element of a page.
+
+    They stand in the nearest block that has any words besides addresses,
+    between the address before and the address after it, so neighbours in a
+    list of contacts don't mix and no text is cut.
+    """
+
+    def __init__(self, root):
+        self._root = root
+        self._pieces = []  # the page's texts in order, None where an address starts
+        self._words = [0]  # how many of the first n pieces are words
+        self._spans = {}  # the pieces of each element
+        self._blocks = {}
+
+    def _read_page(self):
+        todo = [(self._root, None)]
+        while todo:
+            node, start = todo.pop()
+            if start is not None:
+                self._spans[id(node)] = (start, len(self._pieces))
+                continue
+            if isinstance(node, _Text):
+                text = node.data.strip() if node.kind == "text" else ""
+                if text:
+                    self._add(text, "@" not in text and not text.startswith("[email"))
+                continue
+            todo.append((node, len(self._pieces)))
+            if _is_address(node):
+                self._add(None, False)
+            todo.extend((child, None) for child in reversed(node.children))
+
+    def _add(self, piece, is_word):
+        self._pieces.append(piece)
+        self._words.append(self._words[-1] + is_word)
+
+    def _block_around(self, node):
+        """The pieces of the nearest block with words, from ``node`` upwards."""
+        passed = []
+        while id(node) not in self._blocks:
+            passed.append(id(node))
+            start, end = self._spans[id(node)]
+            if node.parent is None or (node.tag not in INLINE_TAGS and self._words[start] < self._words[end]):
+                self._blocks[id(node)] = (start, end)
+            else:
+                node = node.parent
+        self._blocks.update(dict.fromkeys(passed, self._blocks[id(node)]))
+        return self._blocks[id(node)]
+
+    def of(self, node):
+        if not self._spans:
+            self._read_page()
+        at = self._spans[id(node)][0]
+        start, end = self._block_around(node.parent)
+        first, last = at, at + 1
+        while first > start and self._pieces[first - 1] is not None:
+            first -= 1
+        while last < end and self._pieces[last] is not None:
+            last += 1
+        return " ".join(self._pieces[first:at]) + "\n" + " ".join(self._pieces[at + 1 : last])
+
+
+def _text_blocks(root):
+    """Blocks of text in page order: neighbouring inline text stays together.
+
+    Each has the innermost of article, main and body around it, and whether
+    it lies in a part of the page that isn't content.
+    """
+    blocks, parts = [], []
+    todo = [(root, None, False, False)]
+
+    def end_block(region, aside):
+        text = " ".join("".join(parts).split())
+        if text:
+            blocks.append({"region": region, "aside": aside, "text": text})
+        parts.clear()
+
+    while todo:
+        node, region, aside, leaving = todo.pop()
+        if isinstance(node, _Text):
+            if node.kind == "text":
+                parts.append(node.data)
+            continue
+        if node.tag == "br":
+            parts.append(" ")
+        if node.tag in INLINE_TAGS:
+            todo.extend((child, region, aside, False) for child in reversed(node.children))
+            continue
+        end_block(region, aside)
+        if leaving:
+            continue
+        if REGION_TAGS.get(node.tag, 0) > REGION_TAGS.get(region, 0):
+            region = node.tag
+        classes = (node.attrs.get("class") or "").lower().split()
+        aside = aside or node.tag in ASIDE_TAGS or any(ASIDE_CLASS.fullmatch(c) for c in classes)
+        todo.append((node, region, aside, True))
+        todo.extend((child, region, aside, False) for child in reversed(node.children))
+    return blocks
 
 
 def _json_text(value):
@@ -278,6 +374,7 @@ def parse_page(fetch_id, url, body):
         tb.close()
     except Exception:  # html.parser gives up on some garbage; keep what was built
         pass
+    contexts = _AddressContexts(tb.root)
     titles, h1, h2, metas, times, anchors, scripts, email_elems = [], [], [], [], [], [], [], []
     for el in tb.elements:
         tag, attrs = el.tag, el.attrs
@@ -300,36 +397,18 @@ def parse_page(fetch_id, url, body):
                     "href": href,
                     "abs_href": _safe_join(url, href) if href else None,
                     "rel": attrs.get("rel"),
-                    "text": _text_tight(el),
+                    # only tag links are read for their text
+                    "text": _text_tight(el) if "tag" in (attrs.get("rel") or "").split() else None,
                 }
             )
             if href is not None and href.strip().lower().startswith("mailto:"):
-                email_elems.append({"kind": "mailto", "value": href, "context": _near_text(el)})
+                email_elems.append({"kind": "mailto", "value": href, "context": contexts.of(el)})
         elif tag == "script" and attrs.get("type") == "application/ld+json":
             scripts.append("".join(c.data for c in el.children if isinstance(c, _Text) and c.kind == "raw"))
         if "data-cfemail" in attrs:
-            email_elems.append({"kind": "cfemail", "value": attrs["data-cfemail"], "context": _near_text(el)})
+            email_elems.append({"kind": "cfemail", "value": attrs["data-cfemail"], "context": contexts.of(el)})
 
-    blocks = []
-    visible = []
-    todo = [(tb.root, (), ())]
-    while todo:
-        node, tags, classes = todo.pop()
-        if isinstance(node, _Text):
-            if node.kind != "text":
-                continue
-            visible.append(node.data)
-            stripped = node.data.strip()
-            if stripped:
-                blocks.append({"tags": list(tags), "classes": list(classes), "text": stripped})
-            continue
-        if node is not tb.root:
-            tags = tags + (node.tag,)
-            cls = node.attrs.get("class")
-            if cls:
-                classes = classes + tuple(cls.split())
-        for child in reversed(node.children):
-            todo.append((child, tags, classes))
+    visible = _strings(tb.root)
     lines = [ln.strip() for ln in "\n".join(visible).splitlines()]
     return {
         "fetch_id": fetch_id,
@@ -343,7 +422,7 @@ def parse_page(fetch_id, url, body):
         "anchors": anchors,
         "jsonld": _jsonld_objects(scripts),
         "email_elems": email_elems,
-        "blocks": blocks,
+        "blocks": _text_blocks(tb.root),
         "lines": lines,
     }
 

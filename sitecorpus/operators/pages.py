@@ -61,13 +61,17 @@ def parse_pages(fetches: DataFrame, ok_only: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- titles, headings, lines
 
 
-def page_title(facts: DataFrame) -> DataFrame:
+def title_of(metas: Column, titles: Column, h1: Column) -> Column:
     """og:title, else the title element, else the first h1; trimmed, empty counts as absent."""
-    og = F.filter("metas", lambda m: m["property"] == "og:title")
+    og = F.filter(metas, lambda m: m["property"] == "og:title")
     og_title = empty_to_null(utrim(F.try_element_at(og, F.lit(1))["content"]))
-    title_el = empty_to_null(utrim(F.try_element_at("titles", F.lit(1))))
-    first_h1 = empty_to_null(utrim(F.try_element_at("h1", F.lit(1))))
-    return facts.select("fetch_id", F.coalesce(og_title, title_el, first_h1).alias("title"))
+    title_el = empty_to_null(utrim(F.try_element_at(titles, F.lit(1))))
+    first_h1 = empty_to_null(utrim(F.try_element_at(h1, F.lit(1))))
+    return F.coalesce(og_title, title_el, first_h1)
+
+
+def page_title(facts: DataFrame) -> DataFrame:
+    return facts.select("fetch_id", title_of(F.col("metas"), F.col("titles"), F.col("h1")).alias("title"))
 
 
 def heading_list(facts_h1: Column, facts_h2: Column) -> Column:
@@ -99,34 +103,20 @@ def main_text_extract(facts: DataFrame) -> DataFrame:
     """Main text of each page and its title.
 
     Text blocks are taken from inside ``article`` when the page has one,
-    else ``main``, else ``body``, else the whole page; blocks inside
-    script, style, navigation, header, footer, aside, form or an element
-    whose class marks an ad, a banner, a cookie notice or a comment are
-    dropped.  Kept blocks are joined by newlines.
+    else ``main``, else ``body``, else the whole page, without navigation,
+    ads, comments and the like.  Text in forms stays, for some sites wrap the
+    whole page in one; their controls don't.  Blocks are joined by newlines.
     """
-    boiler_tags = F.array(*[F.lit(t) for t in ["nav", "header", "footer", "aside", "form", "noscript", "template", "title", "head"]])
-    boiler_class = "(?i)^(ad|ads|advert.*|banner|cookie.*|comment.*|comments|sidebar|share|social|newsletter|breadcrumbs?)$"
-    clean = F.filter(
-        "blocks",
-        lambda b: ~F.arrays_overlap(b["tags"], boiler_tags)
-        & (F.size(F.filter(b["classes"], lambda c: c.rlike(boiler_class))) == 0),
-    )
+    content = F.filter("blocks", lambda b: ~b["aside"])
 
-    def under(tag):
-        return F.filter(clean, lambda b: F.array_contains(b["tags"], tag))
+    def within(*regions: str) -> Column:
+        return F.filter(content, lambda b: b["region"].isin(*regions))
 
-    chosen = (
-        F.when(F.size(under("article")) > 0, under("article"))
-        .when(F.size(under("main")) > 0, under("main"))
-        .when(F.size(under("body")) > 0, under("body"))
-        .otherwise(clean)
-    )
-    titled = page_title(facts).withColumnRenamed("title", "_title")
-    return (
-        facts.select("fetch_id", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text"))
-        .join(titled, "fetch_id")
-        .select("fetch_id", F.col("_title").alias("title"), "text")
-    )
+    chosen = content
+    for regions in (("body", "main", "article"), ("main", "article"), ("article",)):
+        chosen = F.when(F.size(within(*regions)) > 0, within(*regions)).otherwise(chosen)
+    text = F.array_join(F.transform(chosen, lambda b: b["text"]), "\n")
+    return facts.select("fetch_id", title_of(F.col("metas"), F.col("titles"), F.col("h1")).alias("title"), text.alias("text"))
 
 
 # ---------------------------------------------------------------- JSON-LD, tags, dates
@@ -238,7 +228,7 @@ def phone_extract(facts: DataFrame) -> DataFrame:
     return facts.select("fetch_id", phones_in_text(visible_text(F.col("lines"))).alias("phones"))
 
 
-def host_summary(facts: DataFrame, max_links: int = 500) -> DataFrame:
+def host_summary(facts: DataFrame, max_links: int | None = None) -> DataFrame:
     """Per host: pages, headings, distinct outgoing links and published addresses.
 
     ``facts`` are the parsed pages with status below 400.  Everything comes

@@ -20,8 +20,9 @@ from ..functions.phones import phones_in_text
 
 # Role words, matched as whole words in any case.
 ROLE_PATTERN = "(?iU)\\b(VD|CEO|CFO|IR|IR-?chef|IR-?kontakt|Investerarrelationer|Finanschef|Kommunikationschef)\\b"
-# A name: two to four capitalised words over A-Z and the Swedish letters.
-NAME_PATTERN = "(?U)\\b[A-ZÅÄÖ][a-zåäö\\-]+(?:\\s+[A-ZÅÄÖ][a-zåäö\\-]+){1,3}\\b"
+# A name: capitalised words of any script on one line, double names and particles included.
+_NAME_WORD = "\\p{Lu}\\p{Ll}+(?:-\\p{Lu}\\p{Ll}+)?"
+NAME_PATTERN = f"(?<!\\p{{L}}){_NAME_WORD}(?: (?:(?:af|av|de|van|von) )?{_NAME_WORD})+(?!\\p{{L}})"
 # Python's str.istitle(): cased words start upper-case and continue lower-case.
 _CASED = "\\p{Lu}\\p{Ll}\\p{Lt}"
 TITLE_CASE_PATTERN = f"^[^{_CASED}]*[\\p{{Lu}}\\p{{Lt}}]\\p{{Ll}}*(?:[^{_CASED}]+[\\p{{Lu}}\\p{{Lt}}]\\p{{Ll}}*)*[^{_CASED}]*$"
@@ -49,7 +50,7 @@ def people_from_context(facts: DataFrame) -> DataFrame:
         F.regexp_substr(ctx, F.lit(NAME_PATTERN)).alias("name"),
         F.regexp_substr(ctx, F.lit(ROLE_PATTERN)).alias("role"),
         format_phone(F.regexp_substr(ctx, F.lit(PHONE_PATTERN))).alias("phone"),
-    ).where(F.col("email").isNotNull())
+    ).where(F.col("email") != "")
 
     def first(c):
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.col("ord")))
@@ -92,20 +93,23 @@ def people_from_lines(facts: DataFrame) -> DataFrame:
     ).select("fetch_id", "email", "line_no", F.col("p.name").alias("name"), F.col("p.role").alias("role"))
 
 
-def people_merge(context_people: DataFrame, line_people: DataFrame) -> DataFrame:
-    """One person per page and lower-cased address; context results outrank line results field by field.
+def people_merge(context_people: DataFrame | None, line_people: DataFrame) -> DataFrame:
+    """One person per page and lower-cased address; context results, if any, outrank line results field by field.
 
     The merged person keeps the first entry's spelling of the address.
     """
-    ctx = context_people.select(
-        "fetch_id", "email", "name", "role", "phone",
-        F.struct(F.lit(0).alias("src"), F.col("ord.k").alias("a"), F.col("ord.pos").alias("b")).alias("rank"),
-    )
     lin = line_people.select(
         "fetch_id", "email", "name", "role", F.lit(None).cast("string").alias("phone"),
         F.struct(F.lit(1).alias("src"), F.lit(0).alias("a"), F.col("line_no").alias("b")).alias("rank"),
     )
-    both = ctx.unionByName(lin).withColumn("key", F.lower(utrim(F.col("email")))).where(F.col("key") != "")
+    both = lin
+    if context_people is not None:
+        ctx = context_people.select(
+            "fetch_id", "email", "name", "role", "phone",
+            F.struct(F.lit(0).alias("src"), F.col("ord.k").alias("a"), F.col("ord.pos").alias("b")).alias("rank"),
+        )
+        both = ctx.unionByName(lin)
+    both = both.withColumn("key", F.lower(utrim(F.col("email")))).where(F.col("key") != "")
 
     def first(c):
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.col("rank")))

@@ -101,13 +101,12 @@ def people_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def contacts_assemble(spark: SparkSession, folder: str) -> DataFrame:
     facts = _contact_facts(spark, folder)
-    merged = PP.people_merge(PP.people_from_context(facts), PP.people_from_lines(facts))
-    return PP.contacts_assemble(facts, merged)
+    return PP.contacts_assemble(facts, PP.people_merge(None, PP.people_from_lines(facts)))
 
 
 def host_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per host: pages, headings, distinct outgoing links and published addresses."""
-    return P.host_summary(_facts(spark, folder, ok_only=True))
+    return P.host_summary(_facts(spark, folder, ok_only=True), max_links=500)
 
 
 # ---------------------------------------------------------------- links and URLs
@@ -122,11 +121,11 @@ def crawl_starts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return L.link_extract(_facts(spark, folder, ok_only=True)).select("fetch_id", "pos", "dst_url")
+    return L.link_extract(_facts(spark, folder, ok_only=True), max_links=500).select("fetch_id", "pos", "dst_url")
 
 
 def same_site_filter(spark: SparkSession, folder: str) -> DataFrame:
-    links = L.link_extract(_facts(spark, folder, ok_only=True))
+    links = L.link_extract(_facts(spark, folder, ok_only=True), max_links=500)
     return L.same_site_filter(links).select("fetch_id", "pos", "dst_url")
 
 
@@ -140,7 +139,7 @@ def url_pattern_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def host_allowlist_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return L.host_allowlist_filter(_fetched_canonical(spark, folder), ["^(www|ir|investor)\\\\."])
+    return L.host_allowlist_filter(_fetched_canonical(spark, folder), ["^(www|ir|investor)\\."])
 
 
 # ---------------------------------------------------------------- crawl
@@ -176,7 +175,7 @@ def ir_host_discover(spark: SparkSession, folder: str) -> DataFrame:
     latest = C.latest_fetches(fetches)
     starts = C.crawl_starts(_companies(spark, folder))
     links = C.start_page_links(starts, fetches, latest, 2000)
-    return C.ir_host_discover(starts, links, C.sitemap_scan(starts, fetches, latest), latest)
+    return C.ir_host_discover(starts, links, C.sitemap_scan(starts, fetches, latest), latest, k=5)
 
 
 def start_url_resolve(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,10 +204,10 @@ def crawl_reach(spark: SparkSession, folder: str) -> DataFrame:
     starts = C.crawl_starts(companies)
     resolved = cut_lineage(C.start_url_resolve(companies, latest))
     sitemap = C.sitemap_scan(starts, fetches, latest)
-    ir_hosts = C.ir_host_discover(starts, C.start_page_links(starts, fetches, latest, 2000), sitemap, latest)
+    ir_hosts = C.ir_host_discover(starts, C.start_page_links(starts, fetches, latest, 2000), sitemap, latest, k=5)
     seeds = C.seed_expand(starts, rules)
     prioritized = C.link_prioritize(C.start_page_links(resolved, fetches, latest, 1000), sitemap)
-    return C.crawl_reach(resolved, ir_hosts, seeds, prioritized, fetches, latest, rules)
+    return C.crawl_reach(resolved, ir_hosts, seeds, prioritized, fetches, latest, rules, max_depth=2, max_pages=60, max_links=500)
 
 
 def site_crawl(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,19 +243,19 @@ def text_date_extract(spark: SparkSession, folder: str) -> DataFrame:
 def pdf_text_assemble(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import documents as D
 
-    return D.pdf_text_assemble(read_table(spark, folder, "pdf_decoded"))
+    return D.pdf_text_assemble(read_table(spark, folder, "pdf_decoded"), max_pages=2)
 
 
 def pdf_date_resolve(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import documents as D
 
-    return D.pdf_date_resolve(read_table(spark, folder, "pdf_decoded"))
+    return D.pdf_date_resolve(read_table(spark, folder, "pdf_decoded"), max_pages=2)
 
 
 def pdf_report_index(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import documents as D
 
-    return D.pdf_report_index(_fetches(spark, folder), read_table(spark, folder, "pdf_decoded"))
+    return D.pdf_report_index(_fetches(spark, folder), read_table(spark, folder, "pdf_decoded"), max_pages=2)
 
 
 # ---------------------------------------------------------------- stored contacts
@@ -293,8 +292,7 @@ def contacts_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     rows = K.contacts_export_rows(K.contacts_sync(docs), docs)
     path = scratch_path(spark, "contacts-csv")
     K.write_contacts_csv(rows, path)
-    schema = ", ".join(f"{c} string" for c in rows.columns)
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return K.read_contacts_csv(spark, path, rows.columns)
 
 
 def contact_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,12 +381,11 @@ def fetch_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     fetches = _fetches(spark, folder)
     out = run_stream(
         spark,
-        folder,
+        f"{folder}/fetches.parquet",
         _sources(spark, folder),
         _documents(spark, folder),
         scratch_path(spark, "fetch-stream"),
         fetches.schema,
-        path_glob="fetches.parquet",
     )
     return out.select("fetch_id", "url_key", "outcome", "http_status", "checksum_sha256", "error")
 
@@ -481,8 +478,9 @@ def file_lookup(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import inventory as V
 
     scans = _scans(spark, folder)
-    wanted = scans.where((F.col("scan_id") == 1) & (F.col("rel_dir") == "pdf/norrvik") & F.col("checksum_sha256").isNotNull())
-    found = V.file_lookup(V.inventory_history(scans), wanted.select("checksum_sha256"), ["README", "index.json"])
+    first = scans.where(F.col("scan_id") == scans.agg(F.min("scan_id")).first()[0])
+    checksums, names = (first.where((F.col("rel_dir") == d) | F.col("rel_dir").startswith(f"{d}/")) for d in ("pdf", "html"))
+    found = V.file_lookup(V.inventory_history(scans), checksums.select("checksum_sha256"), names.select("name"))
     return found.select("rel_dir", "name", "version_num", "checksum_sha256")
 
 
