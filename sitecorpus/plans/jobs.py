@@ -16,22 +16,28 @@ from ..operators import contacts as K
 from ..operators import ingest as I
 from ..operators import inventory as V
 from ..operators import quality as Q
+from ..operators.page_documents import page_documents
 from ..schemas import DOCUMENT, SOURCE
 from ..sources.corpus import conform
 
 
 def write_ingest(
-    spark: SparkSession, sources: DataFrame, documents: DataFrame, fetches: DataFrame, out_dir: str
+    spark: SparkSession, sources: DataFrame, documents: DataFrame, fetches: DataFrame, out_dir: str,
+    pdfs: DataFrame | None = None,
 ) -> DataFrame:
     """Apply a fetch batch: write the documents (stored plus added), then the next source state,
     then the outcome rows.  Returns the ``(ok, total)`` counts of the batch.
 
     Rerunning with the written state as input adds no document and marks
-    every fetch unchanged.
+    every fetch unchanged.  With ``pdfs``, the decoded PDFs, new documents get
+    their title, text, date, headings, tags and contacts, so that search and
+    the contact jobs find them; without it they carry no content.
     """
     added = I.document_append(sources, documents, fetches)
     blobs = I.blob_dedup(sources, documents, fetches, with_bytes=True)
     added = I.link_blobs(added, blobs)
+    if pdfs is not None:
+        added = page_documents(added, fetches, pdfs)
     docs = conform(documents, DOCUMENT).select(*DOCUMENT.fieldNames()).unionByName(
         conform(added, DOCUMENT).select(*DOCUMENT.fieldNames())
     )

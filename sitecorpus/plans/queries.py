@@ -373,6 +373,20 @@ def content_history(spark: SparkSession, folder: str) -> DataFrame:
     return I.content_history(_fetches(spark, folder))
 
 
+def page_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that a batch adds, with title, text, publication time, headings, tags and contacts."""
+    from ..operators import ingest as I
+    from ..operators import page_documents as PD
+
+    fetches = _fetches(spark, folder)
+    added = I.document_append(_sources(spark, folder), _documents(spark, folder), fetches)
+    found = PD.page_documents(added, fetches, read_table(spark, folder, "pdf_decoded"), date_pages=2)
+    return found.select(
+        "document_id", "url_key", "checksum_sha256", "doc_type", "title", "text_plain", "published_at", "headings", "tags",
+        "contacts", "html_snapshot_url", "pdf_blob_url", "lang", "created_at",
+    )
+
+
 def fetch_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``fetches`` through the micro-batch ingest into a fresh work folder."""
     from ..session import scratch_path
@@ -381,7 +395,8 @@ def fetch_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     fetches = _fetches(spark, folder)
     out = run_stream(
         spark,
-        f"{folder}/fetches.parquet",
+        # As a pattern, the path may be one file as well as a folder of part files.
+        f"{folder}/fetches.parquet*",
         _sources(spark, folder),
         _documents(spark, folder),
         scratch_path(spark, "fetch-stream"),
