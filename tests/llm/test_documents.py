@@ -140,7 +140,8 @@ def test_benchmark_passages(spark, docs, words):
 def test_personal_data_and_learned_identifiers(spark):
     # All numbers and addresses are made up for the test.
     calls = [(i, f"Please ring member number +46 8 123 45 {i:02d} today") for i in range(10, 40)]
-    odd = [(100, "Please ring member number 08-1234567 today"), (101, "The year 20240517 was fine"), (102, None), (103, ""), (104, "a@b.se, 1.2.3.4 1.2.3.400 4111 1111 1111 1111 x@y.org"), (104, "a@b.se")]
+    odd = [(100, "Please ring member number 08-1234567 today"), (101, "The year 20240517 was fine"), (102, None), (103, ""), (104, "a@b.se, 1.2.3.4 1.2.3.400, 4111 1111 1111 1111 x@y.org"), (104, "a@b.se")]
+    odd += [(105, "400 4111 1111 1111 1111 runs on as one number that fails the check")]
     docs = spark.createDataFrame(calls + odd + odd[:1], "doc_id long, text string")
     found = personal_data.find_personal_data(docs.select(content_key(F.col("doc_id"), F.col("text")).alias("doc"), "text")).collect()
     by_doc = {}
