@@ -2,9 +2,10 @@
 
 This is the only Python stage of the page pipeline.  Each task decodes its
 pages (UTF-8, invalid bytes dropped), runs the standard library's
-``html.parser`` over them, and emits one ``page_facts`` row per page: the
-elements the extraction jobs look at, in document order, with their text
-and attributes.  It applies no business rule; titles, headings, dates,
+``html.parser`` over them, and emits one ``page_facts`` row per page: those
+of the elements that the job at hand looks at, in document order, with their
+text and attributes.  Pages are parsed where they are read; only the facts
+asked for leave the task.  It applies no business rule; titles, headings, dates,
 tags, emails, phones and people are all derived afterwards with Spark
 Column expressions, joins and windows.
 
@@ -24,9 +25,9 @@ from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.emails import EMAIL_PATTERN
 from ..session import ship_package
 
 VOID_TAGS = frozenset(
@@ -46,7 +47,7 @@ PAGE_FACTS_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
         T.StructField("url", T.StringType()),
-        T.StructField("html", T.StringType()),
+        T.StructField("addresses", T.ArrayType(T.StringType())),
         T.StructField("titles", T.ArrayType(T.StringType())),
         T.StructField("h1", T.ArrayType(T.StringType())),
         T.StructField("h2", T.ArrayType(T.StringType())),
@@ -216,10 +217,13 @@ def _text_spaced(node):
     return " ".join(p for p in (s.strip() for s in _strings(node)) if p)
 
 
+def _is_mailto(anchor):
+    return (anchor.attrs.get("href") or "").strip().lower().startswith("mailto:")
+
+
 def _is_address(node):
     """Whether an element publishes an e-mail address, plain or obfuscated."""
-    href = node.attrs.get("href") if node.tag == "a" else None
-    return "data-cfemail" in node.attrs or (href is not None and href.strip().lower().startswith("mailto:"))
+    return "data-cfemail" in node.attrs or (node.tag == "a" and _is_mailto(node))
 
 
 class _AddressContexts:
@@ -365,8 +369,19 @@ def _safe_join(base, href):
         return None
 
 
-def parse_page(fetch_id, url, body):
-    """Structural facts of one page, as a dict matching ``PAGE_FACTS_SCHEMA``."""
+def _anchor(url, attrs, text_of):
+    href, rel = attrs.get("href"), attrs.get("rel")
+    return {
+        "href": href,
+        "abs_href": _safe_join(url, href) if href else None,
+        "rel": rel,
+        # only tag links are read for their text
+        "text": text_of() if "tag" in (rel or "").split() else None,
+    }
+
+
+def parse_page(fetch_id, url, body, fields=None):
+    """Structural facts of one page: a dict with the ``fields`` of ``PAGE_FACTS_SCHEMA``, all if none are given."""
     html = body.decode("utf-8", errors="ignore")
     tb = _TreeBuilder()
     try:
@@ -374,92 +389,65 @@ def parse_page(fetch_id, url, body):
         tb.close()
     except Exception:  # html.parser gives up on some garbage; keep what was built
         pass
-    contexts = _AddressContexts(tb.root)
-    titles, h1, h2, metas, times, anchors, scripts, email_elems = [], [], [], [], [], [], [], []
-    for el in tb.elements:
-        tag, attrs = el.tag, el.attrs
-        if tag == "title":
-            titles.append(_text_tight(el))
-        elif tag == "h1":
-            h1.append(_text_tight(el))
-        elif tag == "h2":
-            h2.append(_text_tight(el))
-        elif tag == "meta":
-            metas.append(
-                {"name": attrs.get("name"), "property": attrs.get("property"), "content": attrs.get("content")}
-            )
-        elif tag == "time":
-            times.append({"datetime": attrs.get("datetime"), "text": _text_tight(el)})
-        elif tag == "a":
-            href = attrs.get("href")
-            anchors.append(
-                {
-                    "href": href,
-                    "abs_href": _safe_join(url, href) if href else None,
-                    "rel": attrs.get("rel"),
-                    # only tag links are read for their text
-                    "text": _text_tight(el) if "tag" in (attrs.get("rel") or "").split() else None,
-                }
-            )
-            if href is not None and href.strip().lower().startswith("mailto:"):
-                email_elems.append({"kind": "mailto", "value": href, "context": contexts.of(el)})
-        elif tag == "script" and attrs.get("type") == "application/ld+json":
-            scripts.append("".join(c.data for c in el.children if isinstance(c, _Text) and c.kind == "raw"))
-        if "data-cfemail" in attrs:
-            email_elems.append({"kind": "cfemail", "value": attrs["data-cfemail"], "context": contexts.of(el)})
-
-    visible = _strings(tb.root)
-    lines = [ln.strip() for ln in "\n".join(visible).splitlines()]
-    return {
-        "fetch_id": fetch_id,
-        "url": url,
-        "html": html,
-        "titles": titles,
-        "h1": h1,
-        "h2": h2,
-        "metas": metas,
-        "times": times,
-        "anchors": anchors,
-        "jsonld": _jsonld_objects(scripts),
-        "email_elems": email_elems,
-        "blocks": _text_blocks(tb.root),
-        "lines": lines,
+
+    def texts(tag):
+        return [_text_tight(el) for el in tb.elements if el.tag == tag]
+
+    def address_elements():
+        contexts = _AddressContexts(tb.root)
+        found = []
+        for el in tb.elements:
+            if el.tag == "a" and _is_mailto(el):
+                found.append({"kind": "mailto", "value": el.attrs["href"], "context": contexts.of(el)})
+            if "data-cfemail" in el.attrs:
+                found.append({"kind": "cfemail", "value": el.attrs["data-cfemail"], "context": contexts.of(el)})
+        return found
+
+    def data_scripts():
+        scripts = (el for el in tb.elements if el.tag == "script" and el.attrs.get("type") == "application/ld+json")
+        return ["".join(c.data for c in el.children if isinstance(c, _Text) and c.kind == "raw") for el in scripts]
+
+    read = {
+        "fetch_id": lambda: fetch_id,
+        "url": lambda: url,
+        "addresses": lambda: list(dict.fromkeys(re.findall(EMAIL_PATTERN, html))),
+        "titles": lambda: texts("title"),
+        "h1": lambda: texts("h1"),
+        "h2": lambda: texts("h2"),
+        "metas": lambda: [{k: el.attrs.get(k) for k in ("name", "property", "content")} for el in tb.elements if el.tag == "meta"],
+        "times": lambda: [{"datetime": el.attrs.get("datetime"), "text": _text_tight(el)} for el in tb.elements if el.tag == "time"],
+        "anchors": lambda: [_anchor(url, el.attrs, lambda: _text_tight(el)) for el in tb.elements if el.tag == "a"],
+        "jsonld": lambda: _jsonld_objects(data_scripts()),
+        "email_elems": address_elements,
+        "blocks": lambda: _text_blocks(tb.root),
+        "lines": lambda: [line.strip() for line in "\n".join(_strings(tb.root)).splitlines()],
     }
+    return {name: read[name]() for name in fields or PAGE_FACTS_SCHEMA.fieldNames()}
 
 
-def _arrow_schema():
-    from pyspark.sql.pandas.types import to_arrow_schema
+# Pages held as Python objects at a time, so that a task's memory doesn't grow with its batches.
+PAGES_AT_ONCE = 200
 
-    return to_arrow_schema(PAGE_FACTS_SCHEMA)
 
+def page_facts(pages: DataFrame, *fields: str) -> DataFrame:
+    """Parse ``pages(fetch_id, url, body)`` into one row each: ``fetch_id``, ``url`` and the given
+    ``fields`` of ``PAGE_FACTS_SCHEMA``, all if none are given.
 
-def _parse_batches(batches):
-    # Repeated deliveries of a fetch share its fetch_id, and the input is
-    # hash-partitioned on fetch_id, so all copies meet in one task: each is
-    # parsed once.
-    schema = _arrow_schema()
-    seen = set()
-    for batch in batches:
-        cols = batch.to_pydict()
-        rows = []
-        for fid, url, body in zip(cols["fetch_id"], cols["url"], cols["body"]):
-            if fid in seen:
-                continue
-            seen.add(fid)
-            rows.append(parse_page(fid, url, body))
-        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+    Nothing is shuffled.  A fetch that was delivered twice gives two equal
+    rows; jobs drop one from their own, much narrower result.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
 
+    ship_package(pages.sparkSession)
+    names = ["fetch_id", "url", *fields] if fields else PAGE_FACTS_SCHEMA.fieldNames()
+    schema = T.StructType([PAGE_FACTS_SCHEMA[name] for name in names])
 
-def page_facts(pages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Parse ``pages(fetch_id, url, body)`` into one ``page_facts`` row per distinct fetch_id.
+    def parse(batches):
+        arrow_schema = to_arrow_schema(schema)
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                rows = batch.slice(start, PAGES_AT_ONCE).to_pylist()
+                facts = [parse_page(r["fetch_id"], r["url"], r["body"], names) for r in rows]
+                yield pa.RecordBatch.from_pylist(facts, schema=arrow_schema)
 
-    Parsing is CPU-bound and page sizes vary widely, so the input is spread
-    by ``fetch_id`` hash first: a single large input file or one hot host
-    never lands in one task.  ``partitions`` defaults to the session's
-    shuffle partition count.
-    """
-    spark = pages.sparkSession
-    ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = pages.select("fetch_id", "url", "body").repartition(n, "fetch_id")
-    return spread.mapInArrow(_parse_batches, PAGE_FACTS_SCHEMA)
+    return pages.select("fetch_id", "url", "body").mapInArrow(parse, schema)

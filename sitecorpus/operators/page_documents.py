@@ -19,7 +19,7 @@ def html_contents(fetches: DataFrame) -> DataFrame:
     Every page is parsed once; the parsed rows are kept in the shared folder
     while the steps that need several rows of a page read them.
     """
-    facts = cut_lineage(P.parse_pages(fetches))
+    facts = cut_lineage(P.once(P.parse_pages(fetches)))
     people = PP.people_merge(PP.people_from_context(facts), PP.people_from_lines(facts))
     lists = facts.select(
         "fetch_id",

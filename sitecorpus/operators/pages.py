@@ -3,7 +3,8 @@
 ``classify_fetches`` gives every fetched body its checksum and kind.
 ``parse_pages`` selects the HTML pages and parses each once; every other
 function here turns the resulting ``page_facts`` into one answer with
-Column expressions only (no Python per row).
+Column expressions only (no Python per row).  A fetch delivered twice is
+parsed twice; each job drops the copy from its own narrow result.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import first_numeric_date, first_swedish_date, parse_datetime
-from ..functions.emails import decode_cfemail, emails_in, mailto_target
+from ..functions.emails import decode_cfemail, mailto_target
 from ..functions.phones import phones_in_text
 from ..functions.text import empty_to_null, split_trimmed, utrim
 from ..functions.urls import authority
@@ -53,9 +54,14 @@ def html_fetches(fetches: DataFrame, ok_only: bool) -> DataFrame:
     return fetches.where(cond)
 
 
-def parse_pages(fetches: DataFrame, ok_only: bool = False) -> DataFrame:
-    """``page_facts`` of the HTML pages among ``fetches``, one row per distinct fetch_id."""
-    return page_facts(html_fetches(fetches, ok_only))
+def parse_pages(fetches: DataFrame, *fields: str, ok_only: bool = False) -> DataFrame:
+    """The given ``fields`` of ``page_facts`` of the HTML pages among ``fetches``, all if none are given."""
+    return page_facts(html_fetches(fetches, ok_only), *fields)
+
+
+def once(rows: DataFrame) -> DataFrame:
+    """One row per fetch: repeated deliveries of a fetch are equal."""
+    return rows.dropDuplicates(["fetch_id"])
 
 
 # ---------------------------------------------------------------- titles, headings, lines
@@ -71,7 +77,7 @@ def title_of(metas: Column, titles: Column, h1: Column) -> Column:
 
 
 def page_title(facts: DataFrame) -> DataFrame:
-    return facts.select("fetch_id", title_of(F.col("metas"), F.col("titles"), F.col("h1")).alias("title"))
+    return once(facts.select("fetch_id", title_of(F.col("metas"), F.col("titles"), F.col("h1")).alias("title")))
 
 
 def heading_list(facts_h1: Column, facts_h2: Column) -> Column:
@@ -84,13 +90,14 @@ def heading_list(facts_h1: Column, facts_h2: Column) -> Column:
 
 
 def heading_extract(facts: DataFrame) -> DataFrame:
-    return facts.select("fetch_id", F.posexplode(heading_list(F.col("h1"), F.col("h2")))).select(
+    headings = once(facts.select("fetch_id", heading_list(F.col("h1"), F.col("h2")).alias("headings")))
+    return headings.select("fetch_id", F.posexplode("headings")).select(
         "fetch_id", F.col("pos").cast("int").alias("pos"), F.col("col.level").alias("level"), F.col("col.heading").alias("heading")
     )
 
 
 def visible_lines(facts: DataFrame) -> DataFrame:
-    return facts.select("fetch_id", F.posexplode("lines").alias("line_no", "line")).select(
+    return once(facts.select("fetch_id", "lines")).select("fetch_id", F.posexplode("lines").alias("line_no", "line")).select(
         "fetch_id", F.col("line_no").cast("int"), "line"
     )
 
@@ -116,7 +123,8 @@ def main_text_extract(facts: DataFrame) -> DataFrame:
     for regions in (("body", "main", "article"), ("main", "article"), ("article",)):
         chosen = F.when(F.size(within(*regions)) > 0, within(*regions)).otherwise(chosen)
     text = F.array_join(F.transform(chosen, lambda b: b["text"]), "\n")
-    return facts.select("fetch_id", title_of(F.col("metas"), F.col("titles"), F.col("h1")).alias("title"), text.alias("text"))
+    title = title_of(F.col("metas"), F.col("titles"), F.col("h1"))
+    return once(facts.select("fetch_id", title.alias("title"), text.alias("text")))
 
 
 # ---------------------------------------------------------------- JSON-LD, tags, dates
@@ -130,7 +138,7 @@ def jsonld_keywords(obj: Column) -> Column:
 
 
 def jsonld_extract(facts: DataFrame) -> DataFrame:
-    return facts.select("fetch_id", F.explode("jsonld").alias("o")).select(
+    return once(facts.select("fetch_id", "jsonld")).select("fetch_id", F.explode("jsonld").alias("o")).select(
         "fetch_id",
         F.col("o.block_no").alias("block_no"),
         F.col("o.obj_no").alias("obj_no"),
@@ -159,7 +167,7 @@ def page_tags(metas: Column, anchors: Column, jsonld: Column) -> Column:
 
 
 def tag_extract(facts: DataFrame) -> DataFrame:
-    return facts.select("fetch_id", page_tags(F.col("metas"), F.col("anchors"), F.col("jsonld")).alias("tags"))
+    return once(facts.select("fetch_id", page_tags(F.col("metas"), F.col("anchors"), F.col("jsonld")).alias("tags")))
 
 
 def _first_parsed(candidates: Column) -> Column:
@@ -201,31 +209,28 @@ def published_at_resolve(facts: DataFrame) -> DataFrame:
     ]
     parsed = staged.select("fetch_id", *[c.alias(f"p{i + 1}") for i, c in enumerate(cands)])
     rule = F.coalesce(*[F.when(F.col(f"p{i}").isNotNull(), F.lit(i)) for i in range(1, 7)])
-    return parsed.select(
-        "fetch_id", F.coalesce(*[F.col(f"p{i}") for i in range(1, 7)]).alias("published_at"), rule.cast("int").alias("rule")
-    )
+    published_at = F.coalesce(*[F.col(f"p{i}") for i in range(1, 7)])
+    return once(parsed.select("fetch_id", published_at.alias("published_at"), rule.cast("int").alias("rule")))
 
 
 # ---------------------------------------------------------------- emails, phones, people
 
 
-def page_emails(html: Column, anchors: Column, email_elems: Column) -> Column:
+def page_emails(addresses: Column, email_elems: Column) -> Column:
     """Sorted distinct union of mailto targets, address-pattern hits in the raw HTML and decoded
     ``data-cfemail`` values."""
-    mailtos = F.filter(F.transform(anchors, lambda a: mailto_target(a["href"])), lambda x: x.isNotNull())
-    cf = F.filter(
-        F.transform(F.filter(email_elems, lambda e: e["kind"] == "cfemail"), lambda e: decode_cfemail(e["value"])),
-        lambda x: x.isNotNull(),
+    published = F.transform(
+        email_elems, lambda e: F.when(e["kind"] == "mailto", mailto_target(e["value"])).otherwise(decode_cfemail(e["value"]))
     )
-    return F.array_sort(F.array_distinct(F.concat(mailtos, emails_in(html), cf)))
+    return F.array_sort(F.array_distinct(F.concat(F.filter(published, lambda x: x.isNotNull()), addresses)))
 
 
 def email_extract(facts: DataFrame) -> DataFrame:
-    return facts.select("fetch_id", page_emails(F.col("html"), F.col("anchors"), F.col("email_elems")).alias("emails"))
+    return once(facts.select("fetch_id", page_emails(F.col("addresses"), F.col("email_elems")).alias("emails")))
 
 
 def phone_extract(facts: DataFrame) -> DataFrame:
-    return facts.select("fetch_id", phones_in_text(visible_text(F.col("lines"))).alias("phones"))
+    return once(facts.select("fetch_id", phones_in_text(visible_text(F.col("lines"))).alias("phones")))
 
 
 def host_summary(facts: DataFrame, max_links: int | None = None) -> DataFrame:
@@ -241,9 +246,10 @@ def host_summary(facts: DataFrame, max_links: int | None = None) -> DataFrame:
     from .links import page_links
 
     per_page = facts.select(
+        "fetch_id",
         F.lower(authority(F.col("url"))).alias("host"),
         F.size(heading_list(F.col("h1"), F.col("h2"))).alias("n_headings"),
-        page_emails(F.col("html"), F.col("anchors"), F.col("email_elems")).alias("emails"),
+        page_emails(F.col("addresses"), F.col("email_elems")).alias("emails"),
         page_links(F.col("anchors"), max_links).alias("links"),
     )
     item = "struct<kind:int,value:string>"
@@ -252,7 +258,7 @@ def host_summary(facts: DataFrame, max_links: int | None = None) -> DataFrame:
         F.transform("links", lambda u: F.struct(F.lit(1).alias("kind"), u.alias("value"))),
         F.transform("emails", lambda e: F.struct(F.lit(2).alias("kind"), e.alias("value"))),
     ).cast(f"array<{item}>")
-    rows = per_page.select("host", "n_headings", F.explode(items).alias("it"))
+    rows = once(per_page).select("host", "n_headings", F.explode(items).alias("it"))
     is_page = F.col("it.kind") == 0
     return rows.groupBy("host").agg(
         F.count_if(is_page).alias("pages"),

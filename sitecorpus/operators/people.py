@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.emails import EMAIL_PATTERN, decode_cfemail
 from ..functions.phones import PHONE_PATTERN, format_phone
 from ..functions.text import utrim
-from .pages import page_emails, visible_text
+from .pages import once, page_emails, visible_text
 from ..functions.phones import phones_in_text
 
 # Role words, matched as whole words in any case.
@@ -37,7 +37,7 @@ def people_from_context(facts: DataFrame) -> DataFrame:
     with their case kept.  Per address the first non-empty value of each
     field wins.
     """
-    elems = facts.select("fetch_id", F.posexplode("email_elems").alias("pos", "e"))
+    elems = once(facts.select("fetch_id", "email_elems")).select("fetch_id", F.posexplode("email_elems").alias("pos", "e"))
     href = utrim(F.col("e.value"))
     mailto_email = F.substring_index(F.substring(F.lower(href), F.instr(href, ":") + 1, 1 << 30), "?", 1)
     email = F.when(F.col("e.kind") == "mailto", mailto_email).otherwise(decode_cfemail(F.col("e.value")))
@@ -62,7 +62,7 @@ def people_from_context(facts: DataFrame) -> DataFrame:
 
 def people_from_lines(facts: DataFrame) -> DataFrame:
     """Name and role from the lines around each address's first mention on a page."""
-    lines = facts.select("fetch_id", F.posexplode("lines").alias("line_no", "line"))
+    lines = once(facts.select("fetch_id", "lines")).select("fetch_id", F.posexplode("lines").alias("line_no", "line"))
     w = Window.partitionBy("fetch_id").orderBy("line_no")
     nonblank = F.when(F.col("line") != "", F.col("line"))
     titled = F.when(
@@ -125,14 +125,15 @@ def people_merge(context_people: DataFrame | None, line_people: DataFrame) -> Da
 
 def contact_facts(facts: DataFrame) -> DataFrame:
     """Parsed pages narrowed to what the contact jobs read: address elements, lines, and the
-    page's address and phone sets (so the raw HTML can be dropped)."""
-    return facts.select(
+    page's address and phone sets."""
+    narrow = facts.select(
         "fetch_id",
         "email_elems",
         "lines",
-        page_emails(F.col("html"), F.col("anchors"), F.col("email_elems")).alias("emails"),
+        page_emails(F.col("addresses"), F.col("email_elems")).alias("emails"),
         phones_in_text(visible_text(F.col("lines"))).alias("phones"),
     )
+    return once(narrow)
 
 
 def contacts_assemble(facts: DataFrame, merged_people: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from ..operators import crawl as C
 from ..operators import links as L
 from ..operators import pages as P
 from ..operators import people as PP
+from ..session import spread
 from ..sources.tables import read_table
 
 
@@ -25,8 +26,9 @@ def _companies(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listed_companies")
 
 
-def _facts(spark: SparkSession, folder: str, ok_only: bool = False) -> DataFrame:
-    return P.parse_pages(_fetches(spark, folder), ok_only=ok_only)
+def _facts(spark: SparkSession, folder: str, *fields: str, ok_only: bool = False) -> DataFrame:
+    """The parts of the parsed pages that a job reads."""
+    return P.parse_pages(spread(_fetches(spark, folder), "fetch_id"), *fields, ok_only=ok_only)
 
 
 # ---------------------------------------------------------------- pages
@@ -38,59 +40,59 @@ def content_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_title(spark: SparkSession, folder: str) -> DataFrame:
-    return P.page_title(_facts(spark, folder))
+    return P.page_title(_facts(spark, folder, "metas", "titles", "h1"))
 
 
 def heading_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return P.heading_extract(_facts(spark, folder))
+    return P.heading_extract(_facts(spark, folder, "h1", "h2"))
 
 
 def visible_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return P.visible_lines(_facts(spark, folder))
+    return P.visible_lines(_facts(spark, folder, "lines"))
 
 
 def main_text_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return P.main_text_extract(_facts(spark, folder))
+    return P.main_text_extract(_facts(spark, folder, "metas", "titles", "h1", "blocks"))
 
 
 def jsonld_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return P.jsonld_extract(_facts(spark, folder))
+    return P.jsonld_extract(_facts(spark, folder, "jsonld"))
 
 
 def tag_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return P.tag_extract(_facts(spark, folder))
+    return P.tag_extract(_facts(spark, folder, "metas", "anchors", "jsonld"))
 
 
 def published_at_resolve(spark: SparkSession, folder: str) -> DataFrame:
-    return P.published_at_resolve(_facts(spark, folder))
+    return P.published_at_resolve(_facts(spark, folder, "metas", "times", "jsonld", "lines"))
 
 
 def email_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return P.email_extract(_facts(spark, folder))
+    return P.email_extract(_facts(spark, folder, "addresses", "email_elems"))
 
 
 def phone_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return P.phone_extract(_facts(spark, folder))
+    return P.phone_extract(_facts(spark, folder, "lines"))
 
 
 def people_from_context(spark: SparkSession, folder: str) -> DataFrame:
-    return PP.people_from_context(_facts(spark, folder)).select("fetch_id", "email", "name", "role", "phone")
+    return PP.people_from_context(_facts(spark, folder, "email_elems")).select("fetch_id", "email", "name", "role", "phone")
 
 
 def people_from_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return PP.people_from_lines(_facts(spark, folder)).select("fetch_id", "email", "name", "role")
+    return PP.people_from_lines(_facts(spark, folder, "lines")).select("fetch_id", "email", "name", "role")
 
 
 def _contact_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The parts of the parsed pages the contact jobs read, written once to the shared folder.
 
     Several jobs branch off the parsed pages; materialising this narrow
-    projection (addresses and phones already reduced, raw HTML dropped)
+    projection (addresses and phones already reduced)
     keeps the parse from running once per branch.
     """
     from ..session import cut_lineage
 
-    return cut_lineage(PP.contact_facts(_facts(spark, folder)))
+    return cut_lineage(PP.contact_facts(_facts(spark, folder, "addresses", "email_elems", "lines")))
 
 
 def people_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +108,7 @@ def contacts_assemble(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per host: pages, headings, distinct outgoing links and published addresses."""
-    return P.host_summary(_facts(spark, folder, ok_only=True), max_links=500)
+    return P.host_summary(_facts(spark, folder, "h1", "h2", "anchors", "addresses", "email_elems", ok_only=True), max_links=500)
 
 
 # ---------------------------------------------------------------- links and URLs
@@ -121,11 +123,11 @@ def crawl_starts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return L.link_extract(_facts(spark, folder, ok_only=True), max_links=500).select("fetch_id", "pos", "dst_url")
+    return L.link_extract(_facts(spark, folder, "anchors", ok_only=True), max_links=500).select("fetch_id", "pos", "dst_url")
 
 
 def same_site_filter(spark: SparkSession, folder: str) -> DataFrame:
-    links = L.link_extract(_facts(spark, folder, ok_only=True), max_links=500)
+    links = L.link_extract(_facts(spark, folder, "anchors", ok_only=True), max_links=500)
     return L.same_site_filter(links).select("fetch_id", "pos", "dst_url")
 
 

@@ -66,6 +66,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` over all cores: a table of fewer parts than cores is spread by ``key``, others stay as they are.
+
+    Jobs that work hard on each row use it for tables read from few files.
+    A large table comes in many parts, so its rows don't move.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 _SHIPPED_ATTR = "_sitecorpus_shipped"
 
 

@@ -134,6 +134,7 @@ def test_malformed_and_invalid_utf8_pages_parse(spark):
     assert any(line.startswith("Hej") for line in lines)
 
 
-def test_repeated_delivery_parsed_once(spark):
+def test_repeated_delivery_counts_once(spark):
     rows = [fetch(4, "https://x.test/", "<h1>A</h1>"), fetch(4, "https://x.test/", "<h1>A</h1>")]
-    assert P.parse_pages(fetches_df(spark, rows)).count() == 1
+    facts = P.parse_pages(fetches_df(spark, rows))
+    assert P.page_title(facts).count() == P.heading_extract(facts).count() == P.visible_lines(facts).count() == 1
