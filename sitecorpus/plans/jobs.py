@@ -63,6 +63,29 @@ def write_inventory(scans: DataFrame, out_dir: str) -> None:
     V.inventory_history(scans).write.mode("errorifexists").parquet(f"{out_dir}/file_object")
 
 
+def write_scan(inventory: DataFrame, scan: DataFrame, out_dir: str) -> DataFrame:
+    """Apply one new scan to a stored inventory and write the next one, with the changes; returns the changes."""
+    V.scan_changes(inventory, scan).write.mode("errorifexists").parquet(f"{out_dir}/changes")
+    changes = scan.sparkSession.read.parquet(f"{out_dir}/changes")
+    V.next_inventory(inventory, changes).write.mode("errorifexists").parquet(f"{out_dir}/file_object")
+    return changes
+
+
+def write_list_ingest(
+    spark: SparkSession, sources: DataFrame, documents: DataFrame, fetches: DataFrame, lines: DataFrame, out_dir: str,
+    pdfs: DataFrame | None = None,
+) -> DataFrame:
+    """Ingest the archived responses of all URLs in CSV lists: documents, then sources, then one outcome per line.
+
+    Returns the ``(ok, total)`` counts of the lines.
+    """
+    urls = I.url_list_scan(lines)
+    wanted = I.latest_responses(urls, fetches).select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct()
+    write_ingest(spark, sources, documents, fetches.join(wanted, "fetch_id", "left_semi"), out_dir, pdfs)
+    I.list_ingest(urls, fetches, sources).write.mode("errorifexists").parquet(f"{out_dir}/line_outcomes")
+    return I.ingest_counts(spark.read.parquet(f"{out_dir}/line_outcomes"))
+
+
 def write_cascade_delete(
     sources: DataFrame, documents: DataFrame, figures: DataFrame, doomed: DataFrame, out_dir: str
 ) -> DataFrame:

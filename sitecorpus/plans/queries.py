@@ -165,18 +165,22 @@ def seed_expand(spark: SparkSession, folder: str) -> DataFrame:
     return C.seed_expand(C.crawl_starts(_companies(spark, folder)), C.robots_rules_parse(fetches))
 
 
+def _start_links(starts: DataFrame, fetches: DataFrame, latest: DataFrame, max_links: int) -> DataFrame:
+    pages = C.start_pages(starts, latest)
+    return C.start_page_links(pages, C.links_of(fetches, pages), max_links)
+
+
 def url_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     fetches = _fetches(spark, folder)
     starts = C.crawl_starts(_companies(spark, folder))
-    links = C.start_page_links(starts, fetches, C.latest_fetches(fetches), 500)
-    return C.url_first_seen(links)
+    return C.url_first_seen(_start_links(starts, fetches, C.latest_fetches(fetches), 500))
 
 
 def ir_host_discover(spark: SparkSession, folder: str) -> DataFrame:
     fetches = _fetches(spark, folder)
     latest = C.latest_fetches(fetches)
     starts = C.crawl_starts(_companies(spark, folder))
-    links = C.start_page_links(starts, fetches, latest, 2000)
+    links = _start_links(starts, fetches, latest, 2000)
     return C.ir_host_discover(starts, links, C.sitemap_scan(starts, fetches, latest), latest, k=5)
 
 
@@ -190,7 +194,7 @@ def link_prioritize(spark: SparkSession, folder: str) -> DataFrame:
     companies = _companies(spark, folder)
     latest = C.latest_fetches(fetches)
     resolved = C.start_url_resolve(companies, latest)
-    links = C.start_page_links(resolved, fetches, latest, 1000)
+    links = _start_links(resolved, fetches, latest, 1000)
     return C.link_prioritize(links, C.sitemap_scan(C.crawl_starts(companies), fetches, latest))
 
 
@@ -200,16 +204,18 @@ def crawl_reach(spark: SparkSession, folder: str) -> DataFrame:
 
     fetches = _fetches(spark, folder)
     companies = _companies(spark, folder)
-    # The latest-fetch index and the robots rules feed every depth: write them once.
+    # The latest-fetch index, the robots rules and the links feed every depth: write them once.
     latest = cut_lineage(C.latest_fetches(fetches))
     rules = cut_lineage(C.robots_rules_parse(fetches, latest))
+    links = cut_lineage(C.links_of(spread(fetches, "fetch_id"), latest))
     starts = C.crawl_starts(companies)
     resolved = cut_lineage(C.start_url_resolve(companies, latest))
-    sitemap = C.sitemap_scan(starts, fetches, latest)
-    ir_hosts = C.ir_host_discover(starts, C.start_page_links(starts, fetches, latest, 2000), sitemap, latest, k=5)
+    sitemap = cut_lineage(C.sitemap_scan(starts, fetches, latest))
+    start_links = C.start_page_links(C.start_pages(starts, latest), links, 2000)
+    ir_hosts = C.ir_host_discover(starts, start_links, sitemap, latest, k=5)
     seeds = C.seed_expand(starts, rules)
-    prioritized = C.link_prioritize(C.start_page_links(resolved, fetches, latest, 1000), sitemap)
-    return C.crawl_reach(resolved, ir_hosts, seeds, prioritized, fetches, latest, rules, max_depth=2, max_pages=60, max_links=500)
+    prioritized = C.link_prioritize(C.start_page_links(C.start_pages(resolved, latest), links, 1000), sitemap)
+    return C.crawl_reach(resolved, ir_hosts, seeds, prioritized, links, latest, rules, max_depth=2, max_pages=60, max_links=500)
 
 
 def site_crawl(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,6 +337,14 @@ def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def list_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """One outcome per line of the CSV URL lists, from the fetch archive."""
+    from ..operators import ingest as I
+
+    urls = I.url_list_scan(read_table(spark, folder, "url_list_lines"))
+    return I.list_ingest(urls, _fetches(spark, folder), _sources(spark, folder))
+
+
 def source_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import ingest as I
 
@@ -473,6 +487,16 @@ def inventory_history(spark: SparkSession, folder: str) -> DataFrame:
     return V.inventory_history(_scans(spark, folder)).drop("root")
 
 
+def scan_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file version that each scan adds or alters, applied scan by scan to the stored inventory."""
+    from ..operators import inventory as V
+
+    return V.apply_scans(_scans(spark, folder)).select(
+        "scan_id", "root_path", "rel_dir", "name", "version_num", "change", "size_bytes", "mtime", "checksum_sha256", "ext",
+        "category", "is_current", "is_deleted", "discovered_at", "updated_at",
+    )
+
+
 def dir_stats(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import inventory as V
 
@@ -501,6 +525,28 @@ def file_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("rel_dir", "name", "version_num", "checksum_sha256")
 
 
+# ---------------------------------------------------------------- companies
+
+
+def crawl_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import companies as B
+
+    return B.crawl_comparison(_fetches(spark, folder), _companies(spark, folder))
+
+
+def contact_directory(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import companies as B
+
+    return B.contact_directory(_documents(spark, folder), _sources(spark, folder), _companies(spark, folder))
+
+
+def company_financials(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import companies as B
+
+    figures = read_table(spark, folder, "figures")
+    return B.company_financials(figures, _documents(spark, folder), _sources(spark, folder), _companies(spark, folder))
+
+
 # ---------------------------------------------------------------- quality and search
 
 

@@ -7,7 +7,7 @@ import pytest
 from sitecorpus.plans import queries as Q
 
 # Jobs that write intermediate tables while their plan is built; they are run elsewhere.
-EAGER = {"crawl_reach", "site_crawl", "fetch_stream_ingest", "contacts_csv_export", "corpus_write", "people_merge", "contacts_assemble"}
+EAGER = {"scan_apply", "crawl_reach", "site_crawl", "fetch_stream_ingest", "contacts_csv_export", "corpus_write", "people_merge", "contacts_assemble"}
 NAMES = sorted(
     n for n, f in vars(Q).items()
     if inspect.isfunction(f) and f.__module__ == Q.__name__ and not n.startswith("_") and n not in EAGER
@@ -33,3 +33,15 @@ def test_filters_pushed_to_scan(spark, sf0001):
 def test_classify_reads_narrow_columns(spark, sf0001):
     p = plan(Q.content_classify(spark, sf0001))
     assert "ReadSchema: struct<fetch_id:bigint,url:string,content_type:string,body:binary>" in p
+
+
+def test_page_bodies_are_not_shuffled(spark, sf0001, tmp_path):
+    """A table of many files is parsed where it is read; only a job's own columns are exchanged."""
+    fetches = spark.read.parquet(f"{sf0001}/fetches.parquet")
+    fetches.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "fetches.parquet"))
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # one task per file
+    try:
+        p = plan(Q.page_title(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert p.count("Exchange") == 1 and p.index("Exchange") < p.index("MapInArrow")
