@@ -11,11 +11,6 @@ from .text import utrim
 EMAIL_PATTERN = "([A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,})"
 
 
-def emails_in(text: Column) -> Column:
-    """Every match of the address pattern, left to right."""
-    return F.regexp_extract_all(text, F.lit(EMAIL_PATTERN), 1)
-
-
 def mailto_target(href: Column) -> Column:
     """Text after the first ':' up to the first '?' of a ``mailto:`` href (any case), else NULL.
 
