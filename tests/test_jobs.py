@@ -39,3 +39,22 @@ def test_inventory_and_cascade_write(spark, sf001, tmp_path):
     contacts = spark.read.parquet(str(tmp_path / "del" / "contacts"))
     gone_docs = removed.where("table_name = 'document_versions'").select("row_id")
     assert contacts.join(gone_docs, contacts.document_id == gone_docs.row_id).count() == 0
+
+
+def test_one_scan_is_applied_to_a_stored_inventory(spark, sf0001, tmp_path):
+    from sitecorpus.operators.inventory import FILE_VERSION
+
+    scan = spark.read.parquet(os.path.join(sf0001, "file_scans.parquet")).where("scan_id = 1")
+    added = J.write_scan(spark.createDataFrame([], FILE_VERSION), scan, str(tmp_path / "one"))
+    stored = spark.read.parquet(str(tmp_path / "one" / "file_object"))
+    assert stored.count() == added.count() > 0
+    assert J.write_scan(stored, scan, str(tmp_path / "two")).isEmpty()
+
+
+def test_list_ingest_writes_documents_and_counts_lines(spark, tmp_path):
+    batch = fetches_df(spark, [fetch(1, "https://x.test/a", "A"), fetch(2, "https://x.test/b", "B")])
+    lines = spark.createDataFrame([(1, 1, "url"), (1, 2, "x.test/a"), (1, 3, "never.test")], "list_id bigint, line_no int, line string")
+    empty_s, empty_d = spark.createDataFrame([], SOURCE), spark.createDataFrame([], DOCUMENT)
+    counts = J.write_list_ingest(spark, empty_s, empty_d, batch, lines, str(tmp_path / "out")).first()
+    assert (counts.ok, counts.total) == (1, 2)
+    assert spark.read.parquet(str(tmp_path / "out" / "document_versions")).count() == 1
