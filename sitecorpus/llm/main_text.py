@@ -4,15 +4,19 @@ Every block of text hangs on a path of tags from the root.  Blocks of one path
 share a role on the page, so text length and punctuation are summed up by
 path: article text sits on paths with long, punctuated blocks, menus on paths
 with many short ones.  Both ratios are smoothed over neighbouring paths, fused
-to one score, and paths above a threshold are content.
+to one score, and paths above a threshold are content.  An article or main
+element raises the score by the share of the page's text it holds.  A heading
+goes with the text below it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,16 +50,24 @@ ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟।]")
 ARTICLES = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: How much an article element that holds all text of the page adds to the score, as a multiple of it.
+ARTICLE_BONUS = 2
+#: What the score of a path counts outside the article or container of the best path.
+STRAY_WEIGHT = 0.5
 
 
 @dataclass
 class TagPath:
-    """What the text blocks of one path of tags amount to."""
+    """What the text blocks of one path of tags amount to.
+
+    ``article`` is the outermost article or main element on the path, -1 if there is none.
+    """
 
     parent: int
     label: str
     aside: bool
-    in_article: bool
+    article: int
     blocks: int = 0
     chars: int = 0
     linked: int = 0
@@ -88,7 +100,7 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
 
 def cut_page(source: str) -> Page:
     """Read the markup once, from start to end."""
-    page, known = Page([TagPath(-1, "", False, False)]), {}
+    page, known = Page([TagPath(-1, "", False, -1)]), {}
     open_tags: list[tuple[str, int]] = []
     open_counts: dict[str, int] = {}
     text: list[str] = []
@@ -151,11 +163,12 @@ def cut_page(source: str) -> Page:
             close("p")
         outer = open_tags[-1][1] if open_tags else 0
         above = page.paths[outer]
-        aside, name = _is_aside(tag, found[3], above.in_article)
+        aside, name = _is_aside(tag, found[3], above.article >= 0)
         key = (outer, tag, name, aside)
         if key not in known:
-            known[key] = len(page.paths)
-            page.paths.append(TagPath(outer, tag, aside or above.aside, above.in_article or tag in ARTICLES))
+            known[key] = new = len(page.paths)
+            article = above.article if above.article >= 0 or tag not in ARTICLES else new
+            page.paths.append(TagPath(outer, tag, aside or above.aside, article))
         open_tags.append((tag, known[key]))
         open_counts[tag] = open_counts.get(tag, 0) + 1
     add(source[at:])
@@ -163,29 +176,81 @@ def cut_page(source: str) -> Page:
     return page
 
 
-def _smooth(values: list[float]) -> list[float]:
+def _is_below(page: Page, path: int, other: int) -> bool:
+    """Whether ``path`` is ``other`` or goes on from it."""
+    while path > other:
+        path = page.paths[path].parent
+    return path == other
+
+
+def _neighbours(page: Page, runs: list[int]) -> Counter:
+    """How often each path stands between which two others, as (path, before, after).
+
+    A neighbour counts where the path stands in the neighbour's own article and container; else the path itself takes its place.
+    """
+
+    def beside(path: int, other: int) -> int:
+        together = page.paths[path].article == page.paths[other].article and _is_below(page, path, page.paths[other].parent)
+        return other if together else path
+
+    triples = Counter(zip(runs, [runs[0], *runs], [*runs[1:], runs[-1]]))
+    found = Counter()
+    for (path, before, after), n in triples.items():
+        found[path, beside(path, before), beside(path, after)] += n
+    return found
+
+
+def _smooth(values: dict[int, float], neighbours: Counter) -> dict[int, float]:
     """Weigh each value with its neighbours, one to two to one."""
-    padded = [values[0], *values, values[-1]]
-    return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
+    sums, counts = dict.fromkeys(values, 0.0), Counter()
+    for (path, before, after), n in neighbours.items():
+        sums[path] += n * (values[before] + 2 * values[path] + values[after]) / 4
+        counts[path] += n
+    return {path: total / counts[path] for path, total in sums.items()}
+
+
+def _headings_of(page: Page, headings: set[int], content: set[int]) -> set[int]:
+    """The headings with content below them, before the next heading of their rank, in at least half of their places."""
+    opened, places = Counter(), Counter()
+    has_content = dict.fromkeys(HEADINGS, False)
+    for path, _ in reversed(page.blocks):
+        if path in content:
+            has_content = dict.fromkeys(HEADINGS, True)
+        elif path in headings:
+            rank = page.paths[path].label
+            places[path] += 1
+            opened[path] += has_content[rank]
+            has_content.update((h, False) for h in HEADINGS if h >= rank)
+    return {path for path, n in places.items() if 2 * opened[path] >= n}
 
 
 def content_paths(page: Page, threshold: float) -> set[int]:
-    """The paths whose fused ratio is at least ``threshold`` of the best path's, and that aren't mostly links.
+    """The paths whose score is at least ``threshold`` of the best path's, and that aren't mostly links; and their headings.
 
-    Paths in menus, forms and the like are out, and so are those outside
-    ``article`` or ``main`` where the page has text in one; in there, short blocks count too.
+    Paths in menus, forms and the like are out.
     """
-    used = [i for i, p in enumerate(page.paths) if p.blocks and not p.aside]
-    if any(page.paths[i].in_article for i in used):
-        used = [i for i in used if page.paths[i].in_article]
-    if not used:
+    used = {i for i, p in enumerate(page.paths) if p.blocks and not p.aside}
+    headings = {i for i in used if page.paths[i].label in HEADINGS}
+    body = used - headings or used
+    if not body:
         return set()
-    paths = [page.paths[i] for i in used]
-    length = _smooth([(p.chars - p.linked) / p.blocks for p in paths])
-    marks = _smooth([p.marks / p.blocks for p in paths])
-    fused = [(a * (1 + b)) ** 0.5 for a, b in zip(length, marks)]
-    least = threshold * max(fused)
-    return {i for i, p, score in zip(used, paths, fused) if 2 * p.linked <= p.chars and (score >= least or p.in_article)}
+    neighbours = _neighbours(page, [path for path, _ in groupby(path for path, _ in page.blocks if path in body)])
+    plain = {i: page.paths[i].chars - page.paths[i].linked for i in body}
+    length = _smooth({i: plain[i] / page.paths[i].blocks for i in body}, neighbours)
+    marks = _smooth({i: page.paths[i].marks / page.paths[i].blocks for i in body}, neighbours)
+    held = Counter()
+    for i in body:
+        held[page.paths[i].article] += plain[i]
+    held[-1] = 0
+    bonus = {article: 1 + ARTICLE_BONUS * n / max(1, sum(plain.values())) for article, n in held.items()}
+    fused = {i: (length[i] * (1 + marks[i])) ** 0.5 * bonus[page.paths[i].article] for i in body}
+    best = max(fused, key=fused.get)
+    article, container = page.paths[best].article, page.paths[best].parent
+    near = {i for i in body if page.paths[i].article == article and (article >= 0 or _is_below(page, i, container))}
+    least = threshold * fused[best]
+    content = {i for i in body if fused[i] * (1 if i in near else STRAY_WEIGHT) >= least and 2 * page.paths[i].linked <= page.paths[i].chars}
+    linked = {i for i in headings if 2 * page.paths[i].linked > page.paths[i].chars}
+    return content | _headings_of(page, headings - content - linked, content)
 
 
 def main_text(source: str | None, threshold: float = 0.2) -> str:

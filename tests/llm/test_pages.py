@@ -23,6 +23,18 @@ def test_article_without_its_surroundings():
     assert main_text("plain") == "plain"
 
 
+LONG = "<p>The board met on Monday, and it agreed on a plan: more ships, fewer lorries. Work starts in May, if the port has room.</p>" * 3
+LONG_TEXT = "\n\n".join(LONG[3:-4].split("</p><p>"))
+
+
+def test_score_decides_with_and_without_article_elements():
+    teasers = "".join(f"<article><h3>Story {i}</h3><p>Read it, now.</p></article>" for i in range(4))
+    assert main_text(f"<body><div><h1>Plan</h1>{LONG}</div><div>{teasers}</div></body>") == f"Plan\n\n{LONG_TEXT}"
+    more = "<div><div>More from us</div><div>Print</div></div>"
+    page = f"<main><article><h1>Plan</h1>{LONG}<h2>Ports</h2><ul><li>Oslo</li><li>Riga</li></ul></article>{more}</main><div>All rights reserved.</div>"
+    assert main_text(page) == f"Plan\n\n{LONG_TEXT}\n\nPorts\n\nOslo\n\nRiga"
+
+
 @pytest.mark.parametrize("part", ['<a href="x', "<a", "<div>", "<!--", "<script>", "a<", '<p class="'])
 def test_broken_markup_takes_linear_time(part):
     began = time.time()
