@@ -39,13 +39,17 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that a new element of the same set closes, as browsers do.
 SIBLINGS = [{"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 #: Page parts that never belong to the article.
-ASIDES = set("nav aside footer form menu dialog button select object svg canvas audio video head".split())
-#: Names in class, id and role attributes that mark such parts.
-ASIDE_NAMES = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments commentlist complementary consent contentinfo cookie cookies "
-    "discussion disqus dialog footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo "
-    "promotion recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets".split()
+ASIDES = set("nav aside footer menu dialog button select object svg canvas audio video head".split())
+#: Names in class, id and role attributes of comments, which can be longer than the article.
+COMMENT_NAMES = set("comment comments commentlist discussion disqus replies respond".split())
+#: Names that mark other parts outside the article; their texts are short.
+ASIDE_NAMES = COMMENT_NAMES | set(
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "dialog footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo "
+    "promotion recommended related search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Names that say what an element has or lacks, not what it is.
+STATE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+", re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟।]")
@@ -53,6 +57,8 @@ ARTICLES = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: How much an article element that holds all text of the page adds to the score, as a multiple of it.
 ARTICLE_BONUS = 2
+#: Characters of prose that can speak against a name.
+LEAST_PROSE = 40
 #: What the score of a path counts outside the article or container of the best path.
 STRAY_WEIGHT = 0.5
 
@@ -61,17 +67,21 @@ STRAY_WEIGHT = 0.5
 class TagPath:
     """What the text blocks of one path of tags amount to.
 
-    ``article`` is the outermost article or main element on the path, -1 if there is none.
+    ``names`` are the last element's names that speak against it; ``article`` is the
+    outermost article or main element on the path, -1 if there is none; ``prose``
+    counts the characters of punctuated blocks outside links.
     """
 
     parent: int
     label: str
     aside: bool
+    names: frozenset[str]
     article: int
     blocks: int = 0
     chars: int = 0
     linked: int = 0
     marks: int = 0
+    prose: int = 0
 
 
 @dataclass
@@ -82,9 +92,9 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether an element starts a part outside the article, and its first class or id."""
-    name = ""
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[bool, frozenset[str], str]:
+    """Whether an element is outside the article for certain, its names that speak for it, and its first class or id."""
+    name, names = "", {"form"} if tag == "form" else set()
     aside = tag in ASIDES or (tag == "header" and not in_article)
     for key, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), "".join(values)
@@ -93,14 +103,48 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
         elif key in ("class", "id", "role"):
             name = name or value
             if tag not in ("html", "body", "main", "article"):
+                value = STATE.sub(" ", value)
                 whole = re.sub(r"[^a-z\s]", "", value.lower()).split()
-                aside = aside or any(x.lower() in ASIDE_NAMES for x in [*whole, *NAME.findall(value)])
-    return aside, name
+                names |= ASIDE_NAMES.intersection(x.lower() for x in [*whole, *NAME.findall(value)])
+    return aside, frozenset(names), name
+
+
+def _weigh_names(paths: list[TagPath]) -> None:
+    """Put the paths below named parts and forms outside the article, unless the page's text speaks against it.
+
+    A name means nothing on an element that holds most of the prose, nor
+    anywhere on the page if all elements with it hold most of it together;
+    prose in an article element counts more.
+    Comments can be most of a page, so their names only mean nothing around
+    the first article, main or h1 element.
+    """
+    if not any(p.names for p in paths):
+        return
+    first = next((i for i, p in enumerate(paths) if not p.aside and (p.label in ARTICLES or p.label == "h1")), 0)
+    around = set()
+    while first > 0:
+        around.add(first)
+        first = paths[first].parent
+    for i, p in enumerate(paths):
+        p.aside = p.aside or (i > 0 and paths[p.parent].aside) or (i not in around and not COMMENT_NAMES.isdisjoint(p.names))
+    held = [0 if p.aside else p.prose * (1 + ARTICLE_BONUS * (p.article >= 0)) for p in paths]
+    prose = held.copy()
+    for i in range(len(paths) - 1, 0, -1):
+        held[paths[i].parent] += held[i]
+    most = max(LEAST_PROSE, held[0] / 2)
+    named: list[frozenset[str]] = []
+    by_name = Counter()
+    for i, p in enumerate(paths):
+        own = frozenset() if held[i] > most else p.names - COMMENT_NAMES
+        named.append(own | named[p.parent] if i else own)
+        by_name.update(dict.fromkeys(named[i], prose[i]))
+    for p, names in zip(paths, named):
+        p.aside = p.aside or any(by_name[name] <= most for name in names)
 
 
 def cut_page(source: str) -> Page:
     """Read the markup once, from start to end."""
-    page, known = Page([TagPath(-1, "", False, -1)]), {}
+    page, known = Page([TagPath(-1, "", False, frozenset(), -1)]), {}
     open_tags: list[tuple[str, int]] = []
     open_counts: dict[str, int] = {}
     text: list[str] = []
@@ -115,7 +159,9 @@ def cut_page(source: str) -> Page:
             path.blocks += 1
             path.chars += len(block)
             path.linked += min(links[1], len(block))
-            path.marks += len(PUNCTUATION.findall(block))
+            marks = len(PUNCTUATION.findall(block))
+            path.marks += marks
+            path.prose += max(0, len(block) - links[1]) if marks else 0
         text.clear()
         links[1] = 0
 
@@ -163,16 +209,17 @@ def cut_page(source: str) -> Page:
             close("p")
         outer = open_tags[-1][1] if open_tags else 0
         above = page.paths[outer]
-        aside, name = _is_aside(tag, found[3], above.article >= 0)
-        key = (outer, tag, name, aside)
+        aside, names, name = _describe(tag, found[3], above.article >= 0)
+        key = (outer, tag, name, aside, names)
         if key not in known:
             known[key] = new = len(page.paths)
             article = above.article if above.article >= 0 or tag not in ARTICLES else new
-            page.paths.append(TagPath(outer, tag, aside or above.aside, article))
+            page.paths.append(TagPath(outer, tag, aside or above.aside, names, article))
         open_tags.append((tag, known[key]))
         open_counts[tag] = open_counts.get(tag, 0) + 1
     add(source[at:])
     end_block()
+    _weigh_names(page.paths)
     return page
 
 

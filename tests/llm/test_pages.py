@@ -35,6 +35,22 @@ def test_score_decides_with_and_without_article_elements():
     assert main_text(page) == f"Plan\n\n{LONG_TEXT}\n\nPorts\n\nOslo\n\nRiga"
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["form", 'div class="content has-sidebar"', 'div class="no-comments"', 'div class="sidebar-right"', 'div class="comments-open"', 'div class="widget-area"><form']
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrapper_names_do_not_hide_the_article(wrapper, tag):
+    around = '<div class="cookie">We use cookies, as others do.</div>{}<div class="sidebar">Hot, hot, hot.</div>'
+    comments = f'<section id="comments"><article class="comment-body">{LONG * 9}</article></section>'
+    page = f"<{wrapper}><{tag}><h1>Plan</h1>{LONG}</{tag}>{comments}"
+    assert main_text(around.format(page + "</form></div>")) == f"Plan\n\n{LONG_TEXT}"
+
+
+def test_article_in_many_widgets():
+    parts = "".join(f'<div class="element-{i} widget-text-editor">{LONG}</div>' for i in range(4))
+    assert main_text(f'<h1>Plan</h1>{parts}<div class="newsletter">Sign up, now.</div>') == "\n\n".join(["Plan"] + [LONG_TEXT] * 4)
+
+
 @pytest.mark.parametrize("part", ['<a href="x', "<a", "<div>", "<!--", "<script>", "a<", '<p class="'])
 def test_broken_markup_takes_linear_time(part):
     began = time.time()
