@@ -72,12 +72,13 @@ def matched_starts(doc_terms: Column, item_terms: Column, shift: Column, window:
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Documents that hold ``window`` consecutive words of an item, or all words of a shorter one.
+    """Documents that hold ``window`` consecutive words of an item, or all words of a shorter one, or its rarest words close together.
 
     ``docs`` has ``doc`` (any key without nulls) and ``text``; ``items`` has ``item_id`` and
     ``text``.  Returns, for documents with a match, ``doc``, ``hits`` (places
     of all words inside a match), ``item_ids`` (as strings, sorted) and
     ``near_ids``, the items whose rarest words only come close to each other.
+    ``hits`` and ``item_ids`` are empty where nothing else was found.
     """
     held = store(items.select(F.col("item_id").cast("string").alias("item_id"), terms(F.col("text")).alias("terms")).where("size(terms) > 0").distinct(), "items")
     held = store(held.withColumn("item", F.monotonically_increasing_id()), "items")
@@ -98,13 +99,15 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, broadcast
     places = F.transform("matches", lambda x: F.flatten(F.transform(x.starts, lambda s: F.sequence(s, s + x.length - 1))))
     exact = matches.select("doc", F.array_distinct(F.flatten(places)).alias("hits"), F.array_sort(F.array_distinct(F.col("matches.item_id"))).alias("item_ids"))
     near = lines.join(held, "item").groupBy("doc").agg(F.collect_set("item_id").alias("close"))
-    return exact.join(near, "doc").select("doc", "hits", "item_ids", F.array_sort(F.array_except("close", "item_ids")).alias("near_ids"))
+    # Every exact match lies on an alignment, so ``near`` has all documents.
+    hits, item_ids = F.coalesce("hits", F.array().cast("array<int>")), F.coalesce("item_ids", F.array().cast("array<string>"))
+    return near.join(exact, "doc", "left").select("doc", hits.alias("hits"), item_ids.alias("item_ids"), F.array_sort(F.array_except("close", item_ids)).alias("near_ids"))
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_rows: int = 4_000_000) -> DataFrame:
-    """The rows of ``docs`` in which ``find_passages`` finds nothing, unchanged."""
+    """The rows of ``docs`` in which ``find_passages`` finds no whole match, unchanged."""
     key = content_key(F.col("doc_id"), F.col("text")).alias("doc")
-    found = store(find_passages(docs.select(key, "text"), benchmark, window).select("doc"), "contaminated")
+    found = store(find_passages(docs.select(key, "text"), benchmark, window).where("size(hits) > 0").select("doc"), "contaminated")
     rows = docs.select(key, F.struct("*").alias("row"))
     return rows.join(broadcast_if_small(found, broadcast_rows), "doc", "left_anti").select("row.*")
 

@@ -132,11 +132,25 @@ def test_benchmark_passages(spark, docs, words):
                 if tuple(tokens[i : i + n]) in windows:
                     hits.update(range(i, i + n))
                     ids.add(str(item_id))
-        assert (set(found[doc_id].hits), found[doc_id].item_ids) == (hits, sorted(ids)) if hits else doc_id not in found
+        if doc_id in found:
+            assert (set(found[doc_id].hits), found[doc_id].item_ids) == (hits, sorted(ids)) and (hits or found[doc_id].near_ids)
+        else:
+            assert not hits
     clean = decontamination.without_passages(docs, benchmark)
     assert clean.columns == docs.columns and clean.where("doc_id = 67").isEmpty()
 
 
+def test_edited_benchmark_passage(spark, tmp_path):
+    item = "the quick brown fox jumps over one lazy dog near an old stone bridge"
+    rows = [(1, item.replace("over", "across").replace("near", "by")), (2, f"so {item} it ends"), (3, "over and over, near and near")]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = {r.doc_id: (r.n_hit, r.n_items, r.contaminated, r.n_near_items) for r in decontamination.document_contamination(spark, str(tmp_path)).collect()}
+    assert found == {1: (0, 0, False, 1), 2: (14, 1, True, 0), 3: (0, 0, False, 0)}
+    assert {r.doc_id for r in decontamination.without_passages(docs, benchmark).collect()} == {1, 3}
+
+
 def test_personal_data_and_learned_identifiers(spark):
     # All numbers and addresses are made up for the test.
     calls = [(i, f"Please ring member number +46 8 123 45 {i:02d} today") for i in range(10, 40)]
