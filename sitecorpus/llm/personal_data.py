@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitecorpus.llm.common import BETWEEN_WORDS, broadcast_if_small, content_key, pieces, store, table
+from sitecorpus.llm.common import broadcast_if_small, content_key, pieces, store, table
 
 EMAIL, IP, CARD, PHONE = "email", "ip", "card", "phone"
 KINDS = (EMAIL, IP, CARD, PHONE)
@@ -29,20 +29,28 @@ FORMS = {
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Stands around matches while a text is cut up; the same character in a text is read as a blank.
 MARK = "\ue000"
-CONTEXT_LENGTH = 60
 CONTEXT_WORDS = 3
+#: Context words are runs of letters or of digits, so that a word ends where an identifier begins, as in "mail:a@b.se".
+BETWEEN_CONTEXT_WORDS = r"[^\p{L}\p{M}\p{N}]+|(?<=[\p{L}\p{M}])(?=\p{N})|(?<=\p{N})(?=[\p{L}\p{M}])"
+#: The last words of a text read backwards.
+LAST_WORDS = rf"^(?:[^\p{{L}}\p{{M}}\p{{N}}]*+(?:[\p{{L}}\p{{M}}]++|\p{{N}}++)){{0,{CONTEXT_WORDS}}}"
+
+
+def _context_words(text: Column) -> Column:
+    return pieces(F.lower(text), BETWEEN_CONTEXT_WORDS)
 
 
 def _cut(text: Column, kind: str) -> Column:
     """The text cut at the matches of a form: gaps at even places, matches at odd ones.
 
-    Of a gap only the length and the end are kept.
+    Of a gap only the length and the last words are kept.
     """
     sign = text.contains("@") if kind == EMAIL else text.contains("+") if kind == PHONE else text.rlike("[0-9]")
     parts = F.split(F.regexp_replace(text, F.lit(FORMS[kind]), F.lit(f"{MARK}$0{MARK}")), MARK)
 
     def described(part: Column, i: Column) -> Column:
-        kept = F.when(i % 2 == 1, part).otherwise(F.right(part, F.lit(CONTEXT_LENGTH)))
+        last = F.reverse(F.regexp_extract(F.reverse(part), LAST_WORDS, 0))
+        kept = F.when(i % 2 == 1, part).otherwise(F.array_join(_context_words(last), " "))
         return F.struct(F.lit(kind).alias("kind"), i.alias("i"), F.length(part).alias("length"), kept.alias("part"))
 
     none = F.array().cast("array<struct<kind:string,i:int,length:int,part:string>>")
@@ -80,9 +88,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     along = Window.partitionBy("doc", "kind").orderBy("i")
     placed = cut.withColumn("end", F.sum("length").over(along)).withColumn("gap", F.lag("part").over(along))
     spans = placed.where("i % 2 = 1").withColumnRenamed("part", "match").where(_is_valid())
-    words = F.regexp_extract("gap", rf"(?:\S+\s+){{0,{CONTEXT_WORDS - 1}}}\S+\s*$", 0)
-    before = F.trim(F.regexp_replace(F.lower(words), r"\s+", " "))
-    spans = spans.select("doc", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "match", before.alias("before"))
+    spans = spans.select("doc", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "match", F.col("gap").alias("before"))
     fixed = F.col("kind") != OTHER
     forward = Window.partitionBy("doc").orderBy("start", ~fixed).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     backward = Window.partitionBy("doc").orderBy(F.col("start").desc(), ~fixed).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -92,12 +98,20 @@ def find_spans(docs: DataFrame) -> DataFrame:
     return spans.where(fixed | apart).drop("fixed_end", "fixed_start")
 
 
+def _patterns() -> Column:
+    """The last word of ``before``, the last two and so on, each as a pattern."""
+    words = F.split("before", " ")
+    return F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, -n, n), " "))
+
+
 def count_contexts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often each of the ``wanted`` word sequences (column ``before``) occurs in all texts: ``before``, ``total``."""
-    words = docs.select(pieces(F.lower("text"), BETWEEN_WORDS).alias("words"))
+    words = docs.select(_context_words(F.col("text")).alias("words"))
     runs = words.select(F.explode(F.arrays_zip(*[F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(CONTEXT_WORDS)])).alias("run"))
-    joined = runs.select(F.concat_ws(" ", *[F.col("run")[f"w{i}"] for i in range(CONTEXT_WORDS)]).alias("before"))
-    return joined.join(wanted, "before").groupBy("before").agg(F.count(F.lit(1)).alias("total"))
+    # A run past the end of its text is null and meets no pattern.
+    joined = [F.array_join(F.array(*[F.col("run")[f"w{i}"] for i in range(n)]), " ") for n in range(1, CONTEXT_WORDS + 1)]
+    whole = [F.when(F.col("run")[f"w{n}"].isNotNull(), text) for n, text in enumerate(joined)]
+    return runs.select(F.explode(F.array(*whole)).alias("before")).join(wanted, "before").groupBy("before").agg(F.count(F.lit(1)).alias("total"))
 
 
 def trusted_patterns(spans: DataFrame, docs: DataFrame, support: int, trust: float, rounds: int, broadcast_rows: int) -> DataFrame:
@@ -108,7 +122,7 @@ def trusted_patterns(spans: DataFrame, docs: DataFrame, support: int, trust: flo
     occurrences.  Identifiers found by trusted patterns count as known in the
     next round.
     """
-    graph = spans.where("before <> ''").groupBy("before", "match", "kind").agg(F.count(F.lit(1)).alias("n"))
+    graph = spans.where("before <> ''").select(F.explode(_patterns()).alias("before"), "match", "kind").groupBy("before", "match", "kind").agg(F.count(F.lit(1)).alias("n"))
     common = graph.where(F.col("kind") != OTHER).groupBy("before").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= support)
     common = store(common.select("before"), "patterns")
     totals = store(count_contexts(docs, broadcast_if_small(common, broadcast_rows)), "pattern-totals")
@@ -131,8 +145,10 @@ def find_personal_data(docs: DataFrame, support: int = 5, trust: float = 0.5, ro
     spans = store(find_spans(docs), "spans")
     patterns = trusted_patterns(spans, docs, support, trust, rounds, broadcast_rows)
     fixed = spans.where(F.col("kind") != OTHER).select("doc", "kind", "start", "end", "match", F.lit(False).alias("learned"))
-    learned = spans.where(F.col("kind") == OTHER).join(patterns, "before")
-    return fixed.union(learned.select("doc", F.col("found_kind").alias("kind"), "start", "end", "match", F.lit(True)))
+    # The longest trusted pattern before an identifier tells its kind.
+    others = spans.where((F.col("kind") == OTHER) & (F.col("before") != "")).select("doc", "start", "end", "match", F.explode(_patterns()).alias("before"))
+    learned = others.join(patterns, "before").groupBy("doc", "start", "end", "match").agg(F.max_by("found_kind", F.length("before")).alias("kind"))
+    return fixed.union(learned.select("doc", "kind", "start", "end", "match", F.lit(True)))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,6 +166,16 @@ def test_personal_data_and_learned_identifiers(spark):
     assert sorted(by_doc) == list(range(10, 40)) and all(r.end - r.start == len(r.match) for r in found)
 
 
+def test_patterns_of_any_length_and_place(spark):
+    # All numbers and addresses are made up for the test.
+    rows = [f"{chr(97 + i)}x {chr(98 + i)}y Tel: +46 8 123 45 {i + 10}" for i in range(8)] + [f"mail:ab{i}@c.se" for i in range(8)]
+    rows += [f"{'z' * 70}word{i} Kontonummer: +46 8 765 43 {chr(49 + i)}0" for i in range(8)]
+    rows += ["qq Tel: 08-1234567 ok", "mail:abc-1234567", "Kontonummer:08-7654321", "Fax 08-5555555"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc long, text string")
+    found = personal_data.find_personal_data(docs).where("learned").collect()
+    assert sorted((r.kind, r.match) for r in found) == [("email", "abc-1234567"), ("phone", "08-1234567"), ("phone", "08-7654321")]
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(2)
     alphabets = {"xx": "abcde ", "yy": "defgh ", "zz": "åäöгд "}
