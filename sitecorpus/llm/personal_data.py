@@ -16,7 +16,7 @@ from sitecorpus.llm.common import broadcast_if_small, content_key, pieces, store
 
 EMAIL, IP, CARD, PHONE = "email", "ip", "card", "phone"
 KINDS = (EMAIL, IP, CARD, PHONE)
-#: A word with digits that has none of the fixed forms.
+#: A word with digits that has none of the fixed forms, with the groups of digits that follow it.
 OTHER = "other"
 #: Possessive quantifiers, and starts only where a run of characters starts, keep searches of long texts linear.
 FORMS = {
@@ -24,7 +24,8 @@ FORMS = {
     IP: r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     CARD: r"[0-9](?:[ -]?[0-9])++",
     PHONE: r"\+[0-9][ ().0-9-]+[0-9]",
-    OTHER: r"(?<![A-Za-z0-9._/@+-])(?=[A-Za-z._/@+-]*+[0-9])[A-Za-z0-9._/@+-]++",
+    OTHER: r"(?<![A-Za-z0-9._/@+-])(?:\((?=[0-9]++\)))?(?=[A-Za-z._/@+-]*+[0-9])[A-Za-z0-9._/@+-]++"
+    r"(?:(?:(?<=[0-9])\)?[ -]?\(?|(?<=[0-9])\)[.])(?![0-9]++(?:\.[0-9]++){3})[0-9]++(?:[.-][0-9]++)*+(?![A-Za-z0-9_/@+%-]))*+",
 }
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Stands around matches while a text is cut up; the same character in a text is read as a blank.
@@ -69,7 +70,6 @@ def _is_valid() -> Column:
         F.when(F.col("kind") == IP, F.col("match").rlike(rf"^(?:{BYTE}\.){{3}}{BYTE}$"))
         .when(F.col("kind") == CARD, n.between(16, 19) & F.call_function("luhn_check", digits))
         .when(F.col("kind") == PHONE, n.between(8, 15))
-        .when(F.col("kind") == OTHER, n >= 6)
         .otherwise(True)
     )
 

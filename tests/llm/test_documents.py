@@ -176,6 +176,15 @@ def test_patterns_of_any_length_and_place(spark):
     assert sorted((r.kind, r.match) for r in found) == [("email", "abc-1234567"), ("phone", "08-1234567"), ("phone", "08-7654321")]
 
 
+def test_learned_identifiers_in_groups_of_digits(spark):
+    # All numbers are made up for the test.
+    numbers = ["08 123 45 67", "(08) 123 45 67", "070-1234 567", "(08)-123.45.67", "4711", "08 (123) 45 67"]
+    rows = [f"Please ring +46 8 123 45 {i} today" for i in range(10, 40)] + [f"Please ring {n} today" for n in numbers] + ["Please ring 555 12 2nd floor"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc long, text string")).where("learned").collect()
+    assert sorted(r.match for r in found) == sorted([*numbers, "555 12"])
+    assert all(rows[r.doc][r.start : r.end] == r.match for r in found)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(2)
     alphabets = {"xx": "abcde ", "yy": "defgh ", "zz": "åäöгд "}
