@@ -18,7 +18,7 @@ from itertools import permutations
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -26,8 +26,11 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from sitecorpus.llm.common import store, table
 from sitecorpus.session import scratch_path, ship_package
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keyed state needs RocksDB.  Its logs get no room in advance, which would cost each small partition several megabytes.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: Few words, few distinct words, many capitals, symbols, copies.
 FILTERS = "ABCDE"
@@ -80,10 +83,11 @@ def settle_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     So a text with very many copies sends few rows to its state.  The counts
     get keys of their own, which spread them over all tasks.
     """
-    for rows in batches:
+    task = TaskContext.get().partitionId()
+    for number, rows in enumerate(batches):
         copy = rows.doc_id > rows.groupby("content").doc_id.transform("min")
-        counts = rows[copy].assign(mask=rows["mask"] | COPY).groupby(COUNTED, as_index=False).agg({"n": "sum", "content": "min", "doc_id": "min"})
-        counts["content"] = [SETTLED + c for c in counts.content]
+        counts = rows[copy].assign(mask=rows["mask"] | COPY).groupby(COUNTED, as_index=False).agg({"n": "sum", "doc_id": "min"})
+        counts["content"] = [SETTLED + f"{task},{number},{i}".encode() for i in range(len(counts))]
         yield pd.concat([rows[~copy], counts])[list(rows.columns)]
 
 
@@ -141,12 +145,14 @@ def failure_counts(stream: DataFrame, labels: DataFrame) -> DataFrame:
     def add(batch: DataFrame, number: int) -> None:
         batch.groupBy(*COUNTED).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{counts}/batch={number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+    before = {name: spark.conf.get(name, None) for name in STATE}
     try:
+        for name, value in STATE.items():
+            spark.conf.set(name, value)
         query = changes.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", work).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     return spark.read.schema(CHANGE).parquet(f"{counts}/batch=*").groupBy(*COUNTED).agg(F.sum("n").alias("n"))
 
