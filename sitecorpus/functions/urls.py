@@ -15,40 +15,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCHEME_RE = "^([A-Za-z][A-Za-z0-9+.\\-]*):"
-
-
-def _clean(col: Column) -> Column:
-    # Tabs and line breaks are removed anywhere; leading controls and spaces are stripped.
-    return F.regexp_replace(col, "^[\\x00-\\x20]+|[\\t\\r\\n]", "")
-
-
-# scheme ':' and an optional '//authority'
+# scheme ':' and an optional '//authority', which is all up to the next '/', '?' or '#'
 _HEAD_RE = "^([A-Za-z][A-Za-z0-9+.\\-]*:(?://[^/?#]*)?)"
 # the path after the head
 _PATH_RE = "^[A-Za-z][A-Za-z0-9+.\\-]*:(?://[^/?#]*)?([^?#]*)"
 # '?query' when the query is not empty
 _QUERY_RE = "^[^?#]*(\\?[^#]+)"
-# an authority whose port is empty or not a number
-_BAD_PORT_RE = "^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^@/?#]*@)?(?:\\[[^\\]/?#]*\\]|[^:/?#]*):(?![0-9]+(?:[/?#]|$))"
 
 
 def canonical_url(col: Column) -> Column:
-    """Canonical form of an absolute URL, NULL for other schemes or a malformed port.
+    """Canonical form of an absolute URL, NULL for schemes other than http and https.
 
-    The expression is kept small on purpose: the input appears once per
-    URL part, so canonical keys of derived URLs stay inside whole-stage
-    code generation.
+    Nothing is trimmed.  The expression is kept small on purpose: the input
+    appears once per URL part, so canonical keys of derived URLs stay inside
+    whole-stage code generation.
     """
-    u = _clean(col)
-    head = F.lower(F.regexp_extract(u, _HEAD_RE, 1))
-    head = F.regexp_replace(head, ":$", "://")
+    head = F.lower(F.regexp_extract(col, _HEAD_RE, 1))
+    head = F.regexp_replace(head, "^(https?:)\\z", "$1//")
     # trailing slashes and ';params' go, however they follow each other; an empty path becomes '/'
-    path = F.regexp_replace(F.regexp_extract(u, _PATH_RE, 1), "(?:/|;[^/;]*+)++$", "")
+    path = F.regexp_replace(F.regexp_extract(col, _PATH_RE, 1), "(?:/|;[^/;]*+)++\\z", "")
     path = F.when(path == "", F.lit("/")).when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
-    query = F.regexp_extract(u, _QUERY_RE, 1)
-    ok = u.rlike("^(?i)https?:") & ~u.rlike(_BAD_PORT_RE)
-    return F.when(ok, F.concat(head, path, query))
+    query = F.regexp_extract(col, _QUERY_RE, 1)
+    return F.when(col.rlike("^(?i)https?:"), F.concat(head, path, query))
 
 
 def ensure_scheme(col: Column) -> Column:
@@ -60,7 +48,7 @@ def ensure_scheme(col: Column) -> Column:
 
 def authority(col: Column) -> Column:
     """The ``//authority`` part of an absolute URL as written, '' when absent."""
-    return F.regexp_extract(_clean(col), "^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)", 1)
+    return F.regexp_extract(col, "^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)", 1)
 
 
 def host_of(col: Column) -> Column:

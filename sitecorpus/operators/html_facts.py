@@ -12,7 +12,8 @@ Column expressions, joins and windows.
 The tree is built the way a lenient HTML tree builder does it: void
 elements never take children, an end tag closes the nearest open element
 with that name (or is ignored when none is open), and elements still open
-at the end are closed.  ``script`` and ``style`` content is raw text, so a
+at the end are closed.  An element whose whole text is read, such as a heading
+or a link, also ends where the next of its kind begins.  ``script`` and ``style`` content is raw text, so a
 ``</p>`` inside a script does not close anything.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -35,12 +37,15 @@ VOID_TAGS = frozenset(
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
 RAW_TEXT_TAGS = frozenset({"script", "style"})
+# Elements whose whole text is read; they never hold each other.
+WHOLE_TEXT_TAGS = frozenset({"title", "h1", "h2", "a", "time"})
 # Elements inside a line of text; all others start a new block.
 INLINE_TAGS = frozenset("a abbr b big br cite code em font i mark q s small span strong sub sup time u".split())
 # Where an article stands, from the widest to the narrowest.
 REGION_TAGS = {"body": 1, "main": 2, "article": 3}
 # Parts of a page that aren't its content, by tag and by class.
 ASIDE_TAGS = frozenset("nav header footer aside noscript template title head button select textarea label".split())
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 ASIDE_CLASS = re.compile("ad|ads|advert.*|banner|cookie.*|comments?|sidebar|share|social|newsletter|breadcrumbs?")
 
 PAGE_FACTS_SCHEMA = T.StructType(
@@ -155,6 +160,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("[document]", {}, None)
         self.stack = [self.root]
+        self.open = Counter()  # how many elements of each name are on the stack
         self.elements = []  # every element in document order
 
     def _append_text(self, data, kind):
@@ -165,6 +171,8 @@ class _TreeBuilder(HTMLParser):
             parent.children.append(_Text(data, kind, parent))
 
     def handle_starttag(self, tag, attrs):
+        if tag in WHOLE_TEXT_TAGS:
+            self.handle_endtag(tag)
         parent = self.stack[-1]
         attr_map = {}
         for k, v in attrs:
@@ -175,16 +183,18 @@ class _TreeBuilder(HTMLParser):
         self.elements.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.stack[-1].tag == tag:
-            self.stack.pop()
+        if tag not in VOID_TAGS:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
+        while self.open[tag]:
+            closed = self.stack.pop().tag
+            self.open[closed] -= 1
+            if closed == tag:
                 return
 
     def handle_data(self, data):
@@ -327,39 +337,37 @@ def _text_blocks(root):
 
 
 def _json_text(value):
+    """A JSON value as text that can be stored: half a surrogate pair becomes a replacement character."""
     if value is None:
         return None
-    if isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False)
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return LONE_SURROGATE.sub("\ufffd", text)
+
+
+def _read_json(script):
+    """The top-level values of a data script: an array's items or one value, none if it doesn't parse."""
+    try:
+        value = json.loads(script) if script.strip() else {}
+    except (ValueError, RecursionError):
+        return []
+    return value if isinstance(value, list) else [value]
+
+
+def _jsonld_entry(block_no, obj_no, fields):
+    keywords = fields.get("keywords")
+    dates = {"date_published": "datePublished", "date_created": "dateCreated", "date_modified": "dateModified"}
+    return {
+        "block_no": block_no,
+        "obj_no": obj_no,
+        "keywords_text": _json_text(keywords) if isinstance(keywords, str) else None,
+        "keywords_items": list(map(_json_text, keywords)) if isinstance(keywords, list) else None,
+        **{column: _json_text(fields.get(name)) for column, name in dates.items()},
+    }
 
 
 def _jsonld_objects(scripts):
-    out = []
-    for block_no, raw in enumerate(scripts):
-        try:
-            data = json.loads(raw if raw.strip() else "{}")
-        except (ValueError, RecursionError):
-            continue
-        objs = data if isinstance(data, list) else [data]
-        for obj_no, obj in enumerate(objs):
-            if not isinstance(obj, dict):
-                continue
-            kws = obj.get("keywords")
-            out.append(
-                {
-                    "block_no": block_no,
-                    "obj_no": obj_no,
-                    "date_published": _json_text(obj.get("datePublished")),
-                    "date_created": _json_text(obj.get("dateCreated")),
-                    "date_modified": _json_text(obj.get("dateModified")),
-                    "keywords_text": kws if isinstance(kws, str) else None,
-                    "keywords_items": [_json_text(x) if not isinstance(x, str) else x for x in kws]
-                    if isinstance(kws, list)
-                    else None,
-                }
-            )
-    return out
+    values = ((b, o, value) for b, script in enumerate(scripts) for o, value in enumerate(_read_json(script)))
+    return [_jsonld_entry(b, o, value) for b, o, value in values if isinstance(value, dict)]
 
 
 def _safe_join(base, href):

@@ -303,6 +303,21 @@ def contacts_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return K.read_contacts_csv(spark, path, rows.columns)
 
 
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best documents for every tag in use, from a word index that takes the newest month's documents as an addition."""
+    from ..functions.text import utrim
+    from ..operators import word_index as W
+    from ..session import scratch_path
+
+    documents, index = _documents(spark, folder), scratch_path(spark, "word-index")
+    W.create_index(spark, index)
+    newest = documents.agg(F.trunc(F.max("created_at"), "month")).first()[0]
+    W.add_documents(index, documents.where(F.col("created_at") < F.lit(newest)))
+    W.add_documents(index, documents)
+    tags = documents.select(F.explode("tags").alias("tag")).select(F.lower(utrim(F.col("tag"))).alias("search"))
+    return W.ranked_search(index, tags.where("search <> ''"))
+
+
 def contact_lookup(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import contacts as K
 

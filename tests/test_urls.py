@@ -1,6 +1,7 @@
 """URL canonical form: examples, and the law that a canonical URL is its own canonical form."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -24,8 +25,24 @@ def test_examples(spark):
             "ftp://a.se/",
             "https://a.se/x y/ ",
             "https://HTTPS://A.SE/",
+            "https://x.example ",
+            " https://a.se/",
+            "https://a.se/a;x/;y",
+            "https://HTTPS:",
         ],
-    ) == ["http://www.a.se/Path?q=1", "http://a.se/", "https://a.se:8080/x", None, None, "https://a.se/x y/ ", None]
+    ) == [
+        "http://www.a.se/Path?q=1",
+        "http://a.se/",
+        "https://a.se:8080/x",
+        "https://a.se:/x",
+        None,
+        "https://a.se/x y/ ",
+        "https://https://A.SE",
+        "https://x.example /",
+        None,
+        "https://a.se/a",
+        "https://https:/",
+    ]
 
 
 def test_canonical_is_fixed_point_on_fetched_urls(spark, sf001):
@@ -35,9 +52,17 @@ def test_canonical_is_fixed_point_on_fetched_urls(spark, sf001):
     assert twice.where(~F.col("c").eqNullSafe(F.col("cc"))).count() == 0
 
 
+def test_any_canonical_url_is_its_own_canonical_form(spark):
+    parts = ["https:", "http:", "HTTPS:", "//", "/", "a", ";", "?", "#", ":", " ", "\n"]
+    random.seed(4)
+    urls = ["https:" + "".join(random.choices(parts, k=random.randint(0, 9))) for _ in range(3000)]
+    once = canon(spark, urls)
+    assert canon(spark, once) == once
+
+
 def test_crawl_starts_prefix_rule(spark):
     df = spark.createDataFrame(
         [(1, "askhamn.example "), (2, "HTTPS://X.TEST/"), (3, None), (4, "http://Y.test/a/")], "company_id bigint, website_url string"
     )
     got = {r.company_id: (r.start_url, r.host) for r in C.crawl_starts(df).collect()}
-    assert got == {1: ("https://askhamn.example /", "askhamn.example "), 2: (None, None), 4: ("http://y.test/a", "y.test")}
+    assert got == {1: ("https://askhamn.example /", "askhamn.example "), 2: ("https://https://X.TEST", "https"), 4: ("http://y.test/a", "y.test")}
