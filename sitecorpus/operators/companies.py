@@ -63,13 +63,18 @@ def crawl_comparison(fetches: DataFrame, companies: DataFrame) -> DataFrame:
     return owned.groupBy("company_id", "month").agg(*[F.sum(c).alias(c) for c in counts])
 
 
-def document_companies(documents: DataFrame, sources: DataFrame, companies: DataFrame) -> DataFrame:
-    """``document_id, company_id``: the company of each document's source, else those its URL belongs to."""
+def source_companies(sources: DataFrame, companies: DataFrame) -> DataFrame:
+    """``source_id, company_id``: the company stored with each source, else those its URL belongs to."""
     stored = sources.select("source_id", "company_id", host_of(F.col("url")).alias("host"))
     unowned = stored.where(F.col("company_id").isNull()).drop("company_id")
-    owners = stored.where(F.col("company_id").isNotNull()).select("source_id", "company_id").unionByName(
+    return stored.where(F.col("company_id").isNotNull()).select("source_id", "company_id").unionByName(
         unowned.join(host_companies(unowned, companies), "host").select("source_id", "company_id")
     )
+
+
+def document_companies(documents: DataFrame, sources: DataFrame, companies: DataFrame) -> DataFrame:
+    """``document_id, company_id``: the companies of each document's source."""
+    owners = source_companies(sources, companies)
     return documents.select("document_id", "source_id").join(owners, "source_id").select("document_id", "company_id")
 
 

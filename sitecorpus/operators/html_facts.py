@@ -130,6 +130,7 @@ PAGE_FACTS_SCHEMA = T.StructType(
             ),
         ),
         T.StructField("lines", T.ArrayType(T.StringType())),
+        T.StructField("images", T.ArrayType(T.StructType([T.StructField("src", T.StringType()), T.StructField("alt", T.StringType())]))),
     ]
 )
 
@@ -388,6 +389,14 @@ def _anchor(url, attrs, text_of):
     }
 
 
+def _image(url, attrs):
+    """The absolute address and the alternative text of an ``img`` element, which may be loaded late from ``data-src``."""
+    src = (attrs.get("src") or "").strip()
+    if not src or src.lower().startswith("data:"):
+        src = (attrs.get("data-src") or "").strip()
+    return {"src": _safe_join(url, src) if src else None, "alt": attrs.get("alt")}
+
+
 def parse_page(fetch_id, url, body, fields=None):
     """Structural facts of one page: a dict with the ``fields`` of ``PAGE_FACTS_SCHEMA``, all if none are given."""
     html = body.decode("utf-8", errors="ignore")
@@ -429,6 +438,7 @@ def parse_page(fetch_id, url, body, fields=None):
         "email_elems": address_elements,
         "blocks": lambda: _text_blocks(tb.root),
         "lines": lambda: [line.strip() for line in "\n".join(_strings(tb.root)).splitlines()],
+        "images": lambda: [_image(url, el.attrs) for el in tb.elements if el.tag == "img"],
     }
     return {name: read[name]() for name in fields or PAGE_FACTS_SCHEMA.fieldNames()}
 

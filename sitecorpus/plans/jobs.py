@@ -16,9 +16,11 @@ from ..operators import contacts as K
 from ..operators import ingest as I
 from ..operators import inventory as V
 from ..operators import quality as Q
+from ..operators.figures import figure_rows
 from ..operators.page_documents import page_documents
-from ..schemas import DOCUMENT, SOURCE
-from ..sources.corpus import conform
+from ..schemas import DOCUMENT, FIGURE, SOURCE
+from ..session import cut_lineage
+from ..sources.corpus import conform, read_or_empty
 
 
 def write_ingest(
@@ -86,6 +88,18 @@ def write_list_ingest(
     return I.ingest_counts(spark.read.parquet(f"{out_dir}/line_outcomes"))
 
 
+def add_figures(extracted: DataFrame, table: str) -> DataFrame:
+    """Append extracted figures to the figures table at ``table`` and return the added rows' ids.
+
+    A figure that the table holds stays as it is, so a rerun adds nothing.
+    """
+    spark = extracted.sparkSession
+    stored = read_or_empty(spark, table, FIGURE)
+    added = cut_lineage(figure_rows(extracted).join(stored, "figure_id", "left_anti"))
+    conform(added, FIGURE).write.mode("append").parquet(table)
+    return added.select("figure_id")
+
+
 def write_cascade_delete(
     sources: DataFrame, documents: DataFrame, figures: DataFrame, doomed: DataFrame, out_dir: str
 ) -> DataFrame:

@@ -610,3 +610,58 @@ def figure_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return Q.figure_lookup(
         read_table(spark, folder, "figures"), ["revenue", "ebit"], dt.date(2024, 1, 1), dt.date(2024, 12, 31)
     )
+
+
+# ---------------------------------------------------------------- figures from reports
+
+
+def _figures_in_reports(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import figures as G
+
+    return G.figure_extract(spread(read_table(spark, folder, "report_texts"), "document_id"), read_table(spark, folder, "metric_labels"))
+
+
+def figure_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The key figures in all report texts, as added to a new figures table."""
+    from ..session import scratch_path
+    from .jobs import add_figures
+
+    found, table = _figures_in_reports(spark, folder), scratch_path(spark, "figures")
+    add_figures(found, table)
+    return spark.read.parquet(table).select(*found.columns)
+
+
+def company_growth(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import figures as G
+
+    return G.company_growth(_figures_in_reports(spark, folder), _documents(spark, folder), _sources(spark, folder), _companies(spark, folder))
+
+
+def company_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import figures as G
+
+    return G.company_profile(_figures_in_reports(spark, folder), _documents(spark, folder), _sources(spark, folder), _companies(spark, folder))
+
+
+# ---------------------------------------------------------------- images and archived files
+
+
+def asset_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.assets import asset_catalog as catalog
+    from ..session import scratch_path
+
+    return catalog(read_table(spark, folder, "media_fetches"), scratch_path(spark, "image-store"))
+
+
+def file_links(spark: SparkSession, folder: str) -> DataFrame:
+    """What each file of the download archive is a copy of."""
+    from ..operators.assets import file_links as links
+
+    files = read_table(spark, folder, "archive_files")
+    return links(files, _documents(spark, folder), _sources(spark, folder), asset_catalog(spark, folder))
+
+
+def document_classify(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.documents import document_classify as classify
+
+    return classify(_documents(spark, folder))

@@ -7,6 +7,7 @@ given.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return conform(df, schema)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, without rows if it doesn't exist yet."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def reset_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Write an empty table with the declared schema at ``path`` (a new path, or an overwrite)."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
