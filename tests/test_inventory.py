@@ -1,11 +1,13 @@
 """Inventory history from scans: every action, tombstones of vanished folders, one current version."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from sitecorpus.operators import inventory as V
+from sitecorpus.sources import file_tree
 
 DDL = (
     "scan_id int, scanned_at timestamp, root_path string, rel_dir string, name string, size_bytes bigint, "
@@ -88,10 +90,34 @@ def test_classify(spark):
     assert got["noext"][:2] == ("", "other")
 
 
-def test_file_scan_lists_real_files(spark, tmp_path):
-    root = tmp_path / "tree"
-    (root / "pdf" / "a").mkdir(parents=True)
-    (root / "pdf" / "a" / "r.txt").write_bytes(b"one\ntwo")
-    (root / "top.txt").write_bytes(b"x\n")
-    got = {(r.rel_dir, r.name): (r.size_bytes, r.line_count) for r in V.file_scan(spark, str(root)).collect()}
-    assert got == {("pdf/a", "r.txt"): (7, 2), ("", "top.txt"): (2, 1)}
+def test_file_scan_lists_every_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "PIECE", 3)
+    files = {"pdf/a/r.txt": b"one\ntwo", "top.txt": b"x\n", ".hidden": b"", "_work/.git/_x y": b"\n\n", "pdf/\u00e5 100%.PDF": b"ab" * 5000}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "empty" / "folder").mkdir(parents=True)
+    (tmp_path / "loop").symlink_to(tmp_path)
+    (tmp_path / "gone").symlink_to(tmp_path / "nothing")
+    rows = V.file_scan(spark, f"file://{tmp_path}/").collect()
+    found = {f"{r.rel_dir}/{r.name}".lstrip("/"): (r.size_bytes, r.line_count, r.checksum_sha256) for r in rows}
+    lines = {"pdf/a/r.txt": 2, "top.txt": 1, ".hidden": 0, "_work/.git/_x y": 2, "pdf/\u00e5 100%.PDF": 1}
+    assert found == {name: (len(content), lines[name], hashlib.sha256(content).hexdigest()) for name, content in files.items()}
+    assert len(rows) == len(files)
+    top = next(r for r in rows if r.name == "top.txt")
+    assert abs(top.mtime.replace(tzinfo=dt.timezone.utc).timestamp() - (tmp_path / "top.txt").stat().st_mtime) < 0.001
+
+
+def test_large_trees_are_listed_in_parts(tmp_path):
+    for i in range(9):
+        (tmp_path / str(i) / "sub" / "leaf").mkdir(parents=True)
+        (tmp_path / str(i) / "sub" / "leaf" / "f").write_text("x")
+        (tmp_path / str(i) / "g").write_text("x")
+    for parts in (1, 5, 9, 10, 1000):
+        reader = file_tree.TreeReader(str(tmp_path), parts)
+        found = [row[-1] for part in reader.partitions() for row in reader.read(part)]
+        assert len(found) == len(set(found)) == 18
+
+
+def test_a_file_that_cannot_be_read_has_no_checksum(tmp_path):
+    assert file_tree.read_in_pieces(bytes(tmp_path / "gone")) == (None, None)
