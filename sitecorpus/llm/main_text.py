@@ -5,8 +5,8 @@ share a role on the page, so text length and punctuation are summed up by
 path: article text sits on paths with long, punctuated blocks, menus on paths
 with many short ones.  Both ratios are smoothed over neighbouring paths, fused
 to one score, and paths above a threshold are content.  An article or main
-element raises the score by the share of the page's text it holds.  A heading
-goes with the text below it.
+element raises the score by the share of the page's text it holds, and a name
+such as "sidebar" lowers it.  A heading goes with the text below it.
 """
 
 from __future__ import annotations
@@ -48,6 +48,11 @@ ASIDE_NAMES = COMMENT_NAMES | set(
     "dialog footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo "
     "promotion recommended related search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Words that a name can add to one of the above without changing what it names.
+PLAIN_PARTS = set(
+    "area bar block body bottom box button buttons center column container content fixed form group header inner item items left link links list "
+    "main module open outer page panel post posts primary right row secondary section side site small text title top wrap wrapper".split()
+)
 #: Names that say what an element has or lacks, not what it is.
 STATE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+", re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
@@ -58,9 +63,10 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: How much an article element that holds all text of the page adds to the score, as a multiple of it.
 ARTICLE_BONUS = 2
 #: Characters of prose that can speak against a name.
-LEAST_PROSE = 40
-#: What the score of a path counts outside the article or container of the best path.
+LEAST_PROSE = 100
+#: What the score of a path counts outside the article or container of the best path, and below a name that speaks against it.
 STRAY_WEIGHT = 0.5
+NAMED_WEIGHT = 0.2
 
 
 @dataclass
@@ -69,7 +75,8 @@ class TagPath:
 
     ``names`` are the last element's names that speak against it; ``article`` is the
     outermost article or main element on the path, -1 if there is none; ``prose``
-    counts the characters of punctuated blocks outside links.
+    counts the characters of punctuated blocks outside links; ``is_named`` tells
+    that a name on the path speaks against it after a look at the page's text.
     """
 
     parent: int
@@ -82,6 +89,7 @@ class TagPath:
     linked: int = 0
     marks: int = 0
     prose: int = 0
+    is_named: bool = False
 
 
 @dataclass
@@ -92,6 +100,14 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _aside_names(name: str) -> set[str]:
+    """The names of ``ASIDE_NAMES`` that a class or id consists of; none if it has a word that may mean something else."""
+    whole, parts = re.sub(r"[^a-z]", "", name.lower()), {x.lower() for x in NAME.findall(name) if not x.isdigit()}
+    if whole in ASIDE_NAMES:
+        return {whole}
+    return parts & ASIDE_NAMES if parts <= ASIDE_NAMES | PLAIN_PARTS else set()
+
+
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[bool, frozenset[str], str]:
     """Whether an element is outside the article for certain, its names that speak for it, and its first class or id."""
     name, names = "", {"form"} if tag == "form" else set()
@@ -104,19 +120,18 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[bool, frozen
             name = name or value
             if tag not in ("html", "body", "main", "article"):
                 value = STATE.sub(" ", value)
-                whole = re.sub(r"[^a-z\s]", "", value.lower()).split()
-                names |= ASIDE_NAMES.intersection(x.lower() for x in [*whole, *NAME.findall(value)])
+                names.update(*map(_aside_names, value.split()))
     return aside, frozenset(names), name
 
 
 def _weigh_names(paths: list[TagPath]) -> None:
-    """Put the paths below named parts and forms outside the article, unless the page's text speaks against it.
+    """Mark the paths below named parts and forms, unless the page's text speaks against it.
 
     A name means nothing on an element that holds most of the prose, nor
     anywhere on the page if all elements with it hold most of it together;
     prose in an article element counts more.
-    Comments can be most of a page, so their names only mean nothing around
-    the first article, main or h1 element.
+    Comments can be most of a page, so they are outside the article for
+    certain, but for names around the first article, main or h1 element.
     """
     if not any(p.names for p in paths):
         return
@@ -139,7 +154,7 @@ def _weigh_names(paths: list[TagPath]) -> None:
         named.append(own | named[p.parent] if i else own)
         by_name.update(dict.fromkeys(named[i], prose[i]))
     for p, names in zip(paths, named):
-        p.aside = p.aside or any(by_name[name] <= most for name in names)
+        p.is_named = any(by_name[name] <= most for name in names)
 
 
 def cut_page(source: str) -> Page:
@@ -223,21 +238,30 @@ def cut_page(source: str) -> Page:
     return page
 
 
-def _is_below(page: Page, path: int, other: int) -> bool:
-    """Whether ``path`` is ``other`` or goes on from it."""
-    while path > other:
-        path = page.paths[path].parent
-    return path == other
+def _reach(paths: list[TagPath]) -> list[tuple[int, int]]:
+    """For each path a number and the last number below it, so that two numbers tell whether a path goes on from another."""
+    below = [1] * len(paths)
+    for i in range(len(paths) - 1, 0, -1):
+        below[paths[i].parent] += below[i]
+    first, free = [0] * len(paths), [1] * len(paths)
+    for i in range(1, len(paths)):
+        parent = paths[i].parent
+        first[i] = first[parent] + free[parent]
+        free[parent] += below[i]
+    return [(start, start + size - 1) for start, size in zip(first, below)]
 
 
-def _neighbours(page: Page, runs: list[int]) -> Counter:
+def _neighbours(page: Page, runs: list[int], reach: list[tuple[int, int]]) -> Counter:
     """How often each path stands between which two others, as (path, before, after).
 
-    A neighbour counts where the path stands in the neighbour's own article and container; else the path itself takes its place.
+    A neighbour counts where the path stands in the neighbour's own article and container, and a name speaks against both or
+    neither; else the path itself takes its place.
     """
 
     def beside(path: int, other: int) -> int:
-        together = page.paths[path].article == page.paths[other].article and _is_below(page, path, page.paths[other].parent)
+        here, there = page.paths[path], page.paths[other]
+        start, end = reach[max(0, there.parent)]
+        together = here.article == there.article and here.is_named == there.is_named and start <= reach[path][0] <= end
         return other if together else path
 
     triples = Counter(zip(runs, [runs[0], *runs], [*runs[1:], runs[-1]]))
@@ -272,31 +296,40 @@ def _headings_of(page: Page, headings: set[int], content: set[int]) -> set[int]:
 
 
 def content_paths(page: Page, threshold: float) -> set[int]:
-    """The paths whose score is at least ``threshold`` of the best path's, and that aren't mostly links; and their headings.
+    """The paths whose score is at least ``threshold`` of the best path's, and their headings.
 
-    Paths in menus, forms and the like are out.
+    Paths in menus and the like are out, and so are named parts and mostly linked ones outside the best path's article.
     """
     used = {i for i, p in enumerate(page.paths) if p.blocks and not p.aside}
     headings = {i for i in used if page.paths[i].label in HEADINGS}
     body = used - headings or used
     if not body:
         return set()
-    neighbours = _neighbours(page, [path for path, _ in groupby(path for path, _ in page.blocks if path in body)])
+    reach = _reach(page.paths)
+    neighbours = _neighbours(page, [path for path, _ in groupby(path for path, _ in page.blocks if path in body)], reach)
     plain = {i: page.paths[i].chars - page.paths[i].linked for i in body}
-    length = _smooth({i: plain[i] / page.paths[i].blocks for i in body}, neighbours)
-    marks = _smooth({i: page.paths[i].marks / page.paths[i].blocks for i in body}, neighbours)
     held = Counter()
     for i in body:
         held[page.paths[i].article] += plain[i]
     held[-1] = 0
     bonus = {article: 1 + ARTICLE_BONUS * n / max(1, sum(plain.values())) for article, n in held.items()}
-    fused = {i: (length[i] * (1 + marks[i])) ** 0.5 * bonus[page.paths[i].article] for i in body}
+    marks = _smooth({i: page.paths[i].marks / page.paths[i].blocks for i in body}, neighbours)
+
+    def scores(chars: dict[int, float]) -> dict[int, float]:
+        length = _smooth({i: chars[i] / page.paths[i].blocks for i in body}, neighbours)
+        weight = {i: bonus[page.paths[i].article] * (NAMED_WEIGHT if page.paths[i].is_named else 1) for i in body}
+        return {i: weight[i] * (length[i] * (1 + marks[i])) ** 0.5 for i in body}
+
+    fused = scores(plain)
     best = max(fused, key=fused.get)
-    article, container = page.paths[best].article, page.paths[best].parent
-    near = {i for i in body if page.paths[i].article == article and (article >= 0 or _is_below(page, i, container))}
+    article, (start, end) = page.paths[best].article, reach[max(0, page.paths[best].parent)]
+    near = {i for i in body if page.paths[i].article == article and (article >= 0 or start <= reach[i][0] <= end)}
+    # In an article, links count as text: titles of sources then pass, words of menus don't.
+    with_links = scores({i: page.paths[i].chars for i in body}) if article >= 0 else fused
+    linked = {i for i in used if 2 * page.paths[i].linked > page.paths[i].chars}
     least = threshold * fused[best]
-    content = {i for i in body if fused[i] * (1 if i in near else STRAY_WEIGHT) >= least and 2 * page.paths[i].linked <= page.paths[i].chars}
-    linked = {i for i in headings if 2 * page.paths[i].linked > page.paths[i].chars}
+    content = {i for i in near if (with_links[i] if i in linked else fused[i]) >= least and (article >= 0 or i not in linked)}
+    content |= {i for i in body - near - linked if not page.paths[i].is_named and fused[i] * STRAY_WEIGHT >= least}
     return content | _headings_of(page, headings - content - linked, content)
 
 

@@ -46,12 +46,29 @@ def test_wrapper_names_do_not_hide_the_article(wrapper, tag):
     assert main_text(around.format(page + "</form></div>")) == f"Plan\n\n{LONG_TEXT}"
 
 
+@pytest.mark.parametrize("name", ["market-share", "related-work", "searchResults2023 ad-hoc", "social-policy"])
+def test_words_in_longer_names_do_not_hide_a_section(name):
+    section = f'<section id="{name}"><p>Our part of the market grew, as planned.</p><p>It is now a third, or more.</p></section>'
+    page = f'<article><h1>Plan</h1>{LONG}{section}<div class="share-buttons">Tell others, now.</div></article><div class="related-posts">Read this, too.</div>'
+    assert main_text(page) == f"Plan\n\n{LONG_TEXT}\n\nOur part of the market grew, as planned.\n\nIt is now a third, or more."
+
+
+def test_quotes_and_sources_belong_to_the_article():
+    sources = "<h2>Sources</h2><ul><li><a href=1>Port statistics of the year</a></li><li><a href=2>Minutes of the board meeting</a></li></ul>"
+    page = f"<article><h1>Plan</h1>{LONG}<blockquote>It will work</blockquote>{sources}</article><ul><li><a href=3>Terms of use of this site</a></li></ul>"
+    assert main_text(page) == f"Plan\n\n{LONG_TEXT}\n\nIt will work\n\nSources\n\nPort statistics of the year\n\nMinutes of the board meeting"
+
+
+def test_a_short_article_beats_a_longer_advert():
+    assert main_text('<div class="ad">Buy one, get one free, while stocks last.</div><article><p>Rain.</p><p>Sun.</p></article>') == "Rain.\n\nSun."
+
+
 def test_article_in_many_widgets():
     parts = "".join(f'<div class="element-{i} widget-text-editor">{LONG}</div>' for i in range(4))
     assert main_text(f'<h1>Plan</h1>{parts}<div class="newsletter">Sign up, now.</div>') == "\n\n".join(["Plan"] + [LONG_TEXT] * 4)
 
 
-@pytest.mark.parametrize("part", ['<a href="x', "<a", "<div>", "<!--", "<script>", "a<", '<p class="'])
+@pytest.mark.parametrize("part", ['<a href="x', "<a", "<div>", "<div>a", "<!--", "<script>", "a<", '<p class="'])
 def test_broken_markup_takes_linear_time(part):
     began = time.time()
     main_text(part * 50_000)
