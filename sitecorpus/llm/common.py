@@ -60,13 +60,14 @@ def with_place(rows: DataFrame, group: list[str], buckets: list[str], order: lis
 
     Rows are numbered inside small buckets, which follow each other in the
     order of ``buckets``, and a table of bucket counts says where each begins.
-    So a group holding most of the rows is still spread over all tasks.
+    So a group holding most of the rows is still spread over all tasks.  The
+    columns ``group`` and ``buckets`` have no nulls: rows then move only once.
     """
     keys = [*group, *buckets]
     here = Window.partitionBy(*group).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     starts = starts.select(*[F.col(k).alias(f"__{k}") for k in keys], (F.sum("__n").over(here) - F.col("__n")).alias("__start"))
     numbered = rows.withColumn("__row", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    same = [F.col(k) == F.col(f"__{k}") for k in keys]
     placed = numbered.join(starts, same).withColumn(name, F.col("__start") + F.col("__row") - 1)
     return placed.drop("__row", "__start", *[f"__{k}" for k in keys])

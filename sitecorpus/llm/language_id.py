@@ -66,6 +66,22 @@ class LanguageModel:
         best = int(fit.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
 
+    def is_known(self, text: str, most_surprise: float) -> bool:
+        """Whether a text's n-grams are about as likely as those of its best language usually are.
+
+        Scores compare the languages with each other, so a text in another
+        one also gets a good score; its n-grams are rarer than the language's
+        own by more than ``most_surprise`` on average, in natural logarithms.
+        Short texts may deviate more.
+        """
+        counts = gram_counts(text)
+        seen, n = np.flatnonzero(counts), max(1, counts.sum())
+        fit = counts[seen] @ self.log_p[seen]
+        log_p = self.log_p[:, int((fit + self.log_prior).argmax())]
+        usual = np.exp(log_p) @ log_p
+        spread = np.sqrt(np.exp(log_p) @ (log_p - usual) ** 2)
+        return bool(usual - fit.max() / n <= most_surprise + 3 * spread / np.sqrt(n))
+
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
@@ -125,15 +141,24 @@ def languages_learned_from(docs: DataFrame) -> LanguageModel | None:
     return train_languages(docs.where(~is_held_out(F.col("doc_id"))))
 
 
-def in_known_languages(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised with at least ``least_score``, unchanged.
+def in_known_languages(docs: DataFrame, most_surprise: float = 1.5) -> DataFrame:
+    """The rows of ``docs`` in one of the languages of their column ``lang``, unchanged.
 
-    The languages are learned from the column ``lang`` of the same rows; if it
-    has none, no row is recognised.
+    The languages are learned from the same rows; if none has a ``lang``, no
+    row is kept.  Null texts and texts without any letter go, and so do texts
+    that fit no learned language (see ``LanguageModel.is_known``).
     """
     ship_package(docs.sparkSession)
-    found = docs.select(predict_language(languages_learned_from(docs), F.col("text")).alias("found"), F.struct("*").alias("row"))
-    return found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= least_score)).select("row.*")
+    model = languages_learned_from(docs)
+    if model is None:
+        return docs.limit(0)
+
+    @F.pandas_udf("boolean")
+    def known(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([t is not None and model.is_known(t, most_surprise) for t in texts], dtype="bool")
+
+    return docs.where(known(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,11 +53,11 @@ def with_copies(docs: DataFrame, seed: int = 0, **mix) -> DataFrame:
     sizes = store(docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")), "source-sizes")
     targets = store(source_targets(sizes, **mix), "source-targets")
     parts = math.isqrt(sizes.agg(F.sum("rows")).first()[0] or 0) // 4 + 1
-    ordered = docs.withColumn("__class", F.floor(16 * F.log2(F.col("size") + 1)))
+    name = F.to_json(F.struct("source")).alias("__name")
+    ordered = docs.select("*", name).withColumn("__class", F.floor(16 * F.log2(F.col("size") + 1)))
     ordered = ordered.withColumn("__part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
-    placed = with_place(ordered, ["source"], ["__class", "__part"], [F.col("size"), F.col("doc_id")], "__place").drop("__class", "__part")
-    targets = targets.withColumnRenamed("source", "__source")
-    mixed = placed.join(targets, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
+    placed = with_place(ordered, ["__name"], ["__class", "__part"], [F.col("size"), F.col("doc_id")], "__place").drop("__class", "__part")
+    mixed = placed.join(targets.select(name, "source_size", "target"), "__name").drop("__name")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
     crossed = F.floor((F.col("__place") + 1) * expected + offset) - F.floor(F.col("__place") * expected + offset)

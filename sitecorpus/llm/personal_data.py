@@ -1,6 +1,6 @@
-"""Personal data in texts: fixed forms, and more identifiers learned from the words before them.
+"""Personal data and secrets in texts: fixed forms, and more identifiers learned from the words before them.
 
-Email and IP addresses, card and phone numbers have a fixed form.  The words
+Email and IP addresses, card and phone numbers have a fixed form, and so have many tokens and keys.  The words
 that often stand before them are patterns, such as "call me on": a pattern is
 trusted as far as known identifiers follow it, out of all its occurrences in
 the corpus.  What else follows a trusted pattern is taken as an identifier of
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from sitecorpus.llm.common import broadcast_if_small, content_key, pieces, store, table
 
-EMAIL, IP, CARD, PHONE = "email", "ip", "card", "phone"
+EMAIL, IP, CARD, PHONE, SECRET = "email", "ip", "card", "phone", "secret"
+#: Kinds of personal data, and all kinds with a fixed form.
 KINDS = (EMAIL, IP, CARD, PHONE)
+FIXED_KINDS = (*KINDS, SECRET)
 #: A word with digits that has none of the fixed forms, with the groups of digits that follow it.
 OTHER = "other"
 #: Possessive quantifiers, and starts only where a run of characters starts, keep searches of long texts linear.
@@ -24,12 +26,14 @@ FORMS = {
     IP: r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     CARD: r"[0-9](?:[ -]?[0-9])++",
     PHONE: r"\+[0-9][ ().0-9-]+[0-9]",
+    # Tokens and keys in hexadecimal digits, of 128 bits or more.
+    SECRET: r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Fa-f])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,}+(?![A-Za-z0-9])",
     OTHER: r"(?<![A-Za-z0-9._/@+-])(?:\((?=[0-9]++\)))?(?=[A-Za-z._/@+-]*+[0-9])[A-Za-z0-9._/@+-]++"
     r"(?:(?:(?<=[0-9])\)?[ -]?\(?|(?<=[0-9])\)[.])(?![0-9]++(?:\.[0-9]++){3})[0-9]++(?:[.-][0-9]++)*+(?![A-Za-z0-9_/@+%-]))*+",
 }
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Stands around matches while a text is cut up; the same character in a text is read as a blank.
-MARK = "\ue000"
+#: Stands around matches while a text is cut up; another character, which no form accepts either, replaces it in texts.
+MARK, MARK_IN_TEXT = "\ue000", "\ue001"
 CONTEXT_WORDS = 3
 #: Context words are runs of letters or of digits, so that a word ends where an identifier begins, as in "mail:a@b.se".
 BETWEEN_CONTEXT_WORDS = r"[^\p{L}\p{M}\p{N}]+|(?<=[\p{L}\p{M}])(?=\p{N})|(?<=\p{N})(?=[\p{L}\p{M}])"
@@ -46,7 +50,7 @@ def _cut(text: Column, kind: str) -> Column:
 
     Of a gap only the length and the last words are kept.
     """
-    sign = text.contains("@") if kind == EMAIL else text.contains("+") if kind == PHONE else text.rlike("[0-9]")
+    sign = text.contains("@") if kind == EMAIL else text.contains("+") if kind == PHONE else text.rlike("[0-9A-Fa-f]{32}" if kind == SECRET else "[0-9]")
     parts = F.split(F.regexp_replace(text, F.lit(FORMS[kind]), F.lit(f"{MARK}$0{MARK}")), MARK)
 
     def described(part: Column, i: Column) -> Column:
@@ -80,7 +84,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     ``before`` holds the last words before the match, lower-cased.  Words of
     the kind ``other`` that overlap a fixed form are left out.
     """
-    safe = F.when(F.col("text").contains(MARK), F.translate("text", MARK, " ")).otherwise(F.col("text"))
+    safe = F.when(F.col("text").contains(MARK), F.translate("text", MARK, MARK_IN_TEXT)).otherwise(F.col("text"))
     safe = docs.select("doc", safe.alias("text"))
     cut = safe.select("doc", F.inline(F.flatten(F.array(*[_cut(F.col("text"), k) for k in FORMS]))))
     # Rows repeated in the input give the same parts; each counts once.
@@ -152,20 +156,21 @@ def find_personal_data(docs: DataFrame, support: int = 5, trust: float = 0.5, ro
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of personal data in every document; ``n_`` columns count fixed forms."""
+    """Counts and places of personal data and secrets in every document; ``n_`` columns count fixed forms."""
     docs = table(spark, folder, "documents")
     key = content_key(F.col("doc_id"), F.col("text")).alias("doc")
     found = find_personal_data(docs.select(key, "text"))
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    order = F.array_position(F.array(*map(F.lit, FIXED_KINDS)), F.col("kind"))
     span = F.struct(order.alias("order"), "start", F.concat_ws(":", "kind", "start", "end").alias("name"))
-    fixed = ~F.col("learned")
+    fixed, personal = ~F.col("learned"), F.col("kind").isin(*KINDS)
     listed = found.groupBy("doc").agg(
-        *[F.count_if(fixed & (F.col("kind") == k)).alias(f"n_{k}") for k in KINDS],
-        F.sort_array(F.collect_list(F.when(fixed, span))).alias("base"),
+        *[F.count_if(fixed & (F.col("kind") == k)).alias(f"n_{k}") for k in FIXED_KINDS],
+        F.sort_array(F.collect_list(F.when(fixed & personal, span))).alias("base"),
         F.sort_array(F.collect_list(span)).alias("all"),
     )
-    listed = store(listed.select("doc", *[f"n_{k}" for k in KINDS], F.array_join("base.name", ",").alias("base"), F.array_join("all.name", ",").alias("spans")), "listed-spans")
+    listed = store(listed.select("doc", *[f"n_{k}" for k in FIXED_KINDS], F.array_join("base.name", ",").alias("base"), F.array_join("all.name", ",").alias("spans")), "listed-spans")
     return docs.select("doc_id", key).join(listed, "doc", "left").select(
         "doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
+        F.coalesce(f"n_{SECRET}", F.lit(0)).cast("long").alias(f"n_{SECRET}"),
     )

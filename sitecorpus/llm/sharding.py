@@ -75,7 +75,7 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float) -> list[tupl
     """The ``shards - 1`` boundaries, as (key, hash), that cut ``sizes`` (``key``, ``hash``, ``size``) evenly.
 
     A boundary is off by at most ``tolerance`` of a shard's share or by half of
-    one row's size, whichever is more; rows equal in key and hash stay together.
+    one row's size, whichever is more.
     """
     total = sizes.agg(F.sum("size")).first()[0] or 0
     searches = [Search(total * i / shards) for i in range(1, shards)]
@@ -114,16 +114,17 @@ def into_shards(docs: DataFrame, size: Column, key: str = "doc_id", shards: int
 
     Shards are ranges of ``key``, an integer column, null first, and nearly
     equal in the sum of ``size``.  Rows that share a key may be cut apart by a
-    hash of all their columns, so a frequent key doesn't make a large shard.
+    stored hash of their columns and number, so neither a frequent key nor a
+    row that is repeated very often makes a large shard.
     Columns of ``docs`` named ``shard`` or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
     order = F.coalesce(F.col(key).cast("long"), F.lit(-SIGN))
-    hashed = F.xxhash64(*docs.columns)
-    sizes = store(docs.select(_unsigned(order).alias("key"), _unsigned(hashed).alias("hash"), size.cast("long").alias("size")), "shard-sizes")
+    rows = store(docs.withColumn("__hash", F.xxhash64(*docs.columns, F.monotonically_increasing_id())), "hashed-rows")
+    sizes = store(rows.select(_unsigned(order).alias("key"), _unsigned(F.col("__hash")).alias("hash"), size.cast("long").alias("size")), "shard-sizes")
     splitters = find_splitters(sizes, shards, tolerance)
     parts = math.isqrt(sizes.count()) + 1
-    placed = docs.withColumn("__hash", hashed).withColumn("shard", shard_of(order, F.col("__hash"), splitters))
+    placed = rows.withColumn("shard", shard_of(order, F.col("__hash"), splitters))
     placed = placed.withColumn("__part", F.pmod("__hash", F.lit(parts)))
     return with_place(placed, ["shard"], ["__part"], [F.col("__hash")], "slot").drop("__hash", "__part")
 

@@ -96,6 +96,12 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert max(r.size for r in found) - min(r.size for r in found) <= 0.01 * sum(r.size for r in found) / 8 + 14
 
 
+def test_a_row_repeated_very_often_is_spread(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") < 3000, 7).otherwise(F.col("id")).alias("doc_id"), F.lit(5).alias("size"))
+    found = sharding.into_shards(rows, F.col("size"), shards=8).groupBy("shard").count().collect()
+    assert len(found) == 8 and all(abs(r["count"] - 1125) <= 2 for r in found)
+
+
 def test_sharding_odd_rows(spark, docs):
     assert sharding.into_shards(docs, sharding.text_size(F.col("text"))).count() == docs.count()
     assert sharding.into_shards(docs.limit(0), sharding.text_size(F.col("text"))).isEmpty()
@@ -176,6 +182,16 @@ def test_patterns_of_any_length_and_place(spark):
     assert sorted((r.kind, r.match) for r in found) == [("email", "abc-1234567"), ("phone", "08-1234567"), ("phone", "08-7654321")]
 
 
+def test_secrets_and_what_follows_the_same_words(spark):
+    # All tokens and numbers are made up for the test; the private-use character inside a card number must not be skipped.
+    rng = random.Random(9)
+    tokens = ["".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40]))) for _ in range(9)]
+    rows = [f'so token = "{t}" ok' for t in tokens] + ['the token = "x7-889-qq" too', f"{'f' * 40} {'1' * 40}", "4111\ue0001111\ue0001111\ue0001111"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc long, text string")).collect()
+    assert sorted((r.match, r.kind, r.learned) for r in found) == sorted([(t, "secret", False) for t in tokens] + [("x7-889-qq", "secret", True)])
+    assert all(rows[r.doc][r.start : r.end] == r.match for r in found)
+
+
 def test_learned_identifiers_in_groups_of_digits(spark):
     # All numbers are made up for the test.
     numbers = ["08 123 45 67", "(08) 123 45 67", "070-1234 567", "(08)-123.45.67", "4711", "08 (123) 45 67"]
@@ -197,6 +213,15 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.in_known_languages(docs.where("lang is null")).isEmpty()
 
 
+def test_texts_in_other_languages_go(spark, words):
+    rng = random.Random(4)
+    other = ["".join(rng.choice("ijklmnop") for _ in range(rng.randint(2, 7))) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randint(3, 90))), "en") for i in range(200)]
+    rows += [(1000 + i, " ".join(rng.choices(other, k=20)), None) for i in range(20)] + [(2000, None, "en"), (2001, "12 !", "en"), (2002, words[0], None)]
+    kept = language_id.in_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in kept} == {*range(200), 2002}
+
+
 def test_quality_of_unseen_texts(spark, words):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(words, k=60)) + "." if i % 2 else "!! ".join(rng.choices(words, k=60)).upper()) for i in range(300)]
