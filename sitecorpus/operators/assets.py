@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import utrim
 from ..functions.urls import canonical_url
-from ..session import ship_package
+from ..session import cut_lineage, ship_package
 from .html_facts import page_facts
 
 #: JPEG markers that begin a frame header, which holds the size: all of C0 to CF but tables and arithmetic coding.
@@ -84,8 +84,9 @@ def asset_catalog(fetches: DataFrame, store: str) -> DataFrame:
     """
     spark = fetches.sparkSession
     ship_package(spark)
-    current = current_responses(fetches)
-    shown = page_images(fetches, current)
+    # Both are read several times below, and they are small beside the bodies.
+    current = cut_lineage(current_responses(fetches))
+    shown = cut_lineage(page_images(fetches, current))
     sums, bodies = image_bodies(fetches, current, shown)
     bodies.write.parquet(store)
     sizes = spark.read.parquet(store).select("checksum_sha256", pixel_sizes(F.col("data")).alias("size"))
