@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,6 +214,20 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.in_known_languages(docs.where("lang is null")).isEmpty()
 
 
+def test_grams_of_a_batch_are_those_of_each_text(monkeypatch):
+    rng = random.Random(3)
+    texts = ["", "a", "Åb", "x1y", *("".join(rng.choices("abcÅ 1𝒳", k=rng.randint(1, 60))) for _ in range(40))]
+
+    def counts(texts):
+        return Counter((int(r), int(b)) for rows, buckets in language_id.grams(texts) for r, b in zip(rows, buckets))
+
+    alone = Counter({(i, b): n for i, t in enumerate(texts) for (_, b), n in counts([t]).items()})
+    assert alone.total() == sum(max(0, len(t) - n) for t in texts for n in range(3))
+    for size in (1, 2, 3, 7, 50):
+        monkeypatch.setattr(language_id, "CHUNK", size)
+        assert counts(texts) == alone
+
+
 def test_texts_in_other_languages_go(spark, words):
     rng = random.Random(4)
     other = ["".join(rng.choice("ijklmnop") for _ in range(rng.randint(2, 7))) for _ in range(400)]

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import time
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,20 @@ def test_archives_return_what_was_written(spark, tmp_path):
         assert r.payload_bytes == len(data) and len(r.requests) == len(r.metadata) == 1
         assert r.payload_digest == "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert bytes(r.payload) == (data if r.type == "response" else b"")
+    assert [r.refers_to for r in found] == [found[4].record_id, None, found[3].record_id, None, None, None, None]
+    # each record is a gzip member of its own
+    members = 0
+    for file in (tmp_path / "archives").glob("*.warc.gz"):
+        left = file.read_bytes()
+        while left:
+            member = zlib.decompressobj(31)
+            record = member.decompress(left)
+            assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") and member.eof
+            left, members = member.unused_data, members + 1
+    assert members == 3 * len(payloads)
+
+
+def test_records_without_a_readable_length():
+    archive = b"WARC/1.0\r\nWARC-Type: a\r\nContent-Length: many\r\n\r\nabc\r\n\r\nWARC/1.0\r\nWARC-Type: b\r\nContent-Length: 1\r\n\r\nx\r\n\r\nWARC/1.0\r\nWARC-Type: c\r\n\r\nyz\r\n\r\n"
+    found = warc.split_records(iter(archive.split(warc.NEXT_RECORD.encode())))
+    assert [(fields["warc-type"], block) for fields, block in found] == [(["a"], b"abc"), (["b"], b"x"), (["c"], b"yz")]
