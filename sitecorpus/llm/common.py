@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +17,9 @@ BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+_STORED: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -26,9 +32,38 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    if (stored := _STORED.get()) is not None:
+        stored.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Gives a function that deletes the tables ``store`` has written inside the block, but for the newest.
+
+    A chain of steps calls it after storing each step's result, which no
+    longer needs the tables before it.
+    """
+    stored: list[str] = []
+
+    def delete_older() -> None:
+        while len(stored) > 1:
+            files, path = file_system(spark, stored.pop(0))
+            files.delete(path, True)
+
+    token = _STORED.set(stored)
+    try:
+        yield delete_older
+    finally:
+        _STORED.reset(token)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as its kind of path."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
 def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a stored table of narrow rows when it has at most ``max_rows``; else join it by a shuffle."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored

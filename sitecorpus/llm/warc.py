@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from sitecorpus.llm.common import store, table
+from sitecorpus.llm.common import file_system, store, table
 from sitecorpus.session import scratch_path, ship_package
 
 RECORD_END = "\r\n\r\n"
@@ -62,11 +62,11 @@ def _gzip_member(records: pd.Series) -> pd.Series:
 
 def _rename_parts(spark: SparkSession, path: str, ending: str) -> None:
     """Give the files just written to ``path`` the name ending that archive readers look for."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for part in files.globStatus(hadoop.Path(folder, "part-*.txt")):
-        files.rename(part.getPath(), hadoop.Path(folder, part.getPath().getName().removesuffix(".txt") + ending))
+    files, folder = file_system(spark, path)
+    for part in files.listStatus(folder):
+        name = part.getPath().getName()
+        if name.endswith(".txt"):
+            files.rename(part.getPath(), file_system(spark, f"{path}/{name.removesuffix('.txt')}{ending}")[1])
 
 
 def write_archives(captures: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ import corpus_pipeline
 from sitecorpus.llm import decontamination, exact_duplicates, language_id, mixing, personal_data, quality, sharding, simhash
 from sitecorpus.llm.common import content_key
 from sitecorpus.llm.components import connected_components
+from sitecorpus.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, shard string"
 
@@ -256,3 +258,17 @@ def test_stages_take_odd_rows_and_keep_columns(spark, docs, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
         assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()
+
+
+def test_the_pipeline_leaves_one_table(spark, words, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(words, k=40)), "en", f"s{i % 2}", 0) for i in range(60)]
+    spark.createDataFrame([*rows, (60, rows[0][1], "en", "s0", 0)], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("b", rows[1][1])], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {p for p in root.iterdir() if (p / "_SUCCESS").exists()}
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in found}
+    assert 1 not in kept and not {0, 60} <= kept and {r.text for r in found} <= {r[1] for r in rows}
+    left = {p for p in root.iterdir() if (p / "_SUCCESS").exists()} - before
+    assert [p.name.rsplit("-", 1)[0] for p in left] == ["shards"]
