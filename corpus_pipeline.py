@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecorpus.llm.common import store, table
+from sitecorpus.llm.common import store, stored_tables, table
 from sitecorpus.llm.decontamination import without_passages
 from sitecorpus.llm.language_id import in_known_languages
 from sitecorpus.llm.mixing import mixed_documents
@@ -48,8 +48,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents of ``sf_dir`` after all stages, with the shard and slot of each."""
+    """The documents of ``sf_dir`` after all stages, with the shard and slot of each.
+
+    Once a stage is written, the tables of the stages before it are deleted.
+    """
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    with stored_tables(spark) as delete_older:
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir), name)
+            delete_older()
     return docs
