@@ -61,8 +61,12 @@ def people_from_context(facts: DataFrame) -> DataFrame:
 
 
 def people_from_lines(facts: DataFrame) -> DataFrame:
-    """Name and role from the lines around each address's first mention on a page."""
-    lines = once(facts.select("fetch_id", "lines")).select("fetch_id", F.posexplode("lines").alias("line_no", "line"))
+    """Name and role from the lines around each address's first mention on a page.
+
+    Pages without an address are dropped before their lines become rows.
+    """
+    with_address = facts.select("fetch_id", "lines").where(F.array_join("lines", "\n").contains("@"))
+    lines = once(with_address).select("fetch_id", F.posexplode("lines").alias("line_no", "line"))
     w = Window.partitionBy("fetch_id").orderBy("line_no")
     nonblank = F.when(F.col("line") != "", F.col("line"))
     titled = F.when(

@@ -14,6 +14,7 @@ from ..operators import crawl as C
 from ..operators import links as L
 from ..operators import pages as P
 from ..operators import people as PP
+from ..operators import templates
 from ..session import spread
 from ..sources.tables import read_table
 
@@ -55,6 +56,11 @@ def main_text_extract(spark: SparkSession, folder: str) -> DataFrame:
     return P.main_text_extract(_facts(spark, folder, "metas", "titles", "h1", "blocks"))
 
 
+def site_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of every page without the blocks that recur on most pages of its host."""
+    return templates.site_text(_facts(spark, folder, "blocks"))
+
+
 def jsonld_extract(spark: SparkSession, folder: str) -> DataFrame:
     return P.jsonld_extract(_facts(spark, folder, "jsonld"))
 
