company_growth: read the reports once for both years

Symptom: company_growth shuffled more than twice what it read: 30 MB written and 50 MB read for 0.03 GB of tables.
Evidence: The plan joined the companies' figures with themselves a year earlier, and both sides cut all report texts into figures again. Figures were also shuffled twice, by figure and then by document.
Fix: A window over each company's metric finds the value of the same months a year before. Figures are sorted within their document, so they move once and the joins by document find them in place.
Effect: at 1 GB of input CPU 1601 -> 762 s, shuffle 0.85 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.14 GB, longest task 65 -> 41 s, peak JVM execution memory of a task 153 -> 187 MB; at 6 GB of input CPU 9356 -> 3216 s, shuffle 5.32 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.87 GB, longest task 247 -> 144 s, peak JVM execution memory of a task 411 -> 579 MB; with hot keys, at 1 GB of input CPU 1856 -> 878 s, shuffle 0.85 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.14 GB, longest task 72 -> 49 s, peak JVM execution memory of a task 153 -> 187 MB.

@@ -104,10 +104,13 @@ def figure_extract(reports: DataFrame, labels: DataFrame) -> DataFrame:
         F.struct("place", "line", "at").alias("order"),
     )
     keys = labels.groupBy(F.lower(utrim(F.col("label"))).alias("label")).agg(F.min("metric_key").alias("metric_key"))
-    found = named.join(keys, "label").groupBy("document_id", "metric_key", "period_start", "period_end")
-    first = found.agg(F.min_by(F.struct("metric_label_raw", "value_num", "unit_raw"), "order").alias("f"))
-    currency = _lookup({unit: currency for unit, (currency, _) in UNITS.items()}, F.col("f.unit_raw"))
-    return first.select("document_id", "metric_key", "f.metric_label_raw", "period_start", "period_end", "f.value_num", currency.alias("currency"), "f.unit_raw")
+    # A document's figures are sorted as a whole: they move once, and joins by document find them in place.
+    figure = ["metric_key", "period_start", "period_end"]
+    sorted_figures = Window.partitionBy("document_id").orderBy(*figure, "order")
+    before = F.struct(*[F.lag(c).over(sorted_figures) for c in figure])
+    first = named.join(keys, "label").withColumn("before", before).where(~F.col("before").eqNullSafe(F.struct(*figure)))
+    currency = _lookup({unit: currency for unit, (currency, _) in UNITS.items()}, F.col("unit_raw"))
+    return first.select("document_id", "metric_key", "metric_label_raw", "period_start", "period_end", "value_num", currency.alias("currency"), "unit_raw")
 
 
 def figure_rows(extracted: DataFrame) -> DataFrame:
@@ -134,12 +137,14 @@ def company_growth(figures: DataFrame, documents: DataFrame, sources: DataFrame,
     )
     newest = F.struct(-F.unix_micros("created_at"), F.col("document_id"))
     key = ["company_id", "metric_key", "currency", "period_start", "period_end"]
-    current = owned.groupBy(*key).agg(F.min_by("value_num", newest).alias("value"))
-    earlier = current.select(
-        *key[:3], F.add_months("period_start", 12).alias("period_start"), F.last_day(F.add_months("period_end", 12)).alias("period_end"), F.col("value").alias("previous")
-    )
+    current = owned.dropna(subset=key).groupBy(*key).agg(F.min_by("value_num", newest).alias("value"))
+    # Periods are whole months: those of equal length that end 12 months apart are the same months of two years.
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    length = month("period_end") - month("period_start")
+    year_before = Window.partitionBy(*key[:3], length).orderBy(month("period_end")).rangeBetween(-12, -12)
+    compared = current.withColumn("earlier", F.first(F.struct("value")).over(year_before)).where("earlier is not null")
     growth = F.when(F.col("previous") > 0, F.round(F.col("value").cast("double") / F.col("previous").cast("double") - 1, 6))
-    compared = current.join(earlier, key).withColumn("growth", growth)
+    compared = compared.withColumn("previous", F.col("earlier.value")).withColumn("growth", growth)
     order = Window.partitionBy("metric_key", "period_start", "period_end", "currency").orderBy(F.desc_nulls_last("growth"))
     rank = F.when(F.col("growth").isNotNull(), F.rank().over(order))
     return compared.select("company_id", "metric_key", "period_start", "period_end", "currency", "value", "previous", "growth", rank.alias("rank"))

@@ -143,6 +143,32 @@ def test_growth_ranks_companies(company_tables):
     assert rows == {1: (150_000_000, 100_000_000, 0.5, 1), 2: (15, 10, 0.5, 1), 3: (5, -5, None, None)}
 
 
+def test_growth_compares_the_same_months(spark, company_tables):
+    """Made-up figures: odd units keep their row without a value, missing metrics and currencies have none."""
+    month = lambda y, m, last: (dt.date(y, m, 1), dt.date(y, m, last))
+    quarter = lambda y: (dt.date(y, 1, 1), dt.date(y, 3, 31))
+    rows = [
+        ("revenue", *month(2023, 2, 28), 4, "SEK", "kr"), ("revenue", *month(2024, 2, 29), 5, "SEK", "kr"), ("revenue", *month(2022, 3, 31), 3, "SEK", "kr"),
+        ("revenue", *quarter(2024), 9, "SEK", "kr"), ("revenue", *month(2023, 3, 31), 3, "EUR", "kr"), ("revenue", *month(2026, 2, 28), 7, "SEK", "kr"),
+        ("ebit", *quarter(2023), 1, "SEK", "dozen"), ("ebit", *quarter(2024), 2, "SEK", "kr"), ("ebit", *quarter(2025), 3, "SEK", "dozen"),
+        (None, *quarter(2023), 1, "SEK", "kr"), (None, *quarter(2024), 2, "SEK", "kr"), ("eps", *quarter(2023), 1, None, "kr"), ("eps", *quarter(2024), 2, None, "kr"),
+    ]
+    figures = spark.createDataFrame([("d1", *r[:3], Decimal(r[3]), *r[4:]) for r in rows] * 2, company_tables[0].schema)
+    found = {(r.metric_key, str(r.period_end)): tuple(v if v is None else float(v) for v in (r.value, r.previous, r.growth, r["rank"])) for r in G.company_growth(figures, *company_tables[1:]).collect()}
+    assert found == {
+        ("revenue", "2024-02-29"): (5, 4, 0.25, 1),
+        ("ebit", "2024-03-31"): (2, None, None, None),
+        ("ebit", "2025-03-31"): (None, 2, None, None),
+    }
+
+
+def test_a_repeated_report_gives_each_figure_once(spark):
+    reports = spark.createDataFrame([("d", [PAGE]), ("d", [PAGE]), ("e", [PAGE])], "document_id string, pages array<string>")
+    labels = spark.createDataFrame([("revenue", None), ("earnings per share", "eps")], "label string, metric_key string")
+    rows = sorted((r.document_id, r.metric_key or "", str(r.period_end)) for r in G.figure_extract(reports, labels).collect())
+    assert rows == [(d, *figure) for d in "de" for figure in (("", "2023-03-31"), ("", "2024-03-31"), ("eps", "2024-03-31"))]
+
+
 def test_profile_has_every_company(company_tables):
     rows = {r.company_id: r for r in G.company_profile(*company_tables).collect()}
     assert tuple(rows[1])[1:4] == ("A", 2, 2)

@@ -45,3 +45,8 @@ def test_page_bodies_are_not_shuffled(spark, sf0001, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert p.count("Exchange") == 1 and p.index("Exchange") < p.index("MapInArrow")
+
+
+def test_growth_reads_reports_once(spark, sf0001):
+    """Both years of a comparison come from one reading of the reports, which is by far the most work."""
+    assert plan(Q.company_growth(spark, sf0001)).count("ReadSchema: struct<document_id:string,pages:array<string>>") == 1
