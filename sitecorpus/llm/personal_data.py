op3_personal_data: search texts once and split words cheaply

Symptom: op3_personal_data took 544 JVM and 12 GC seconds a GB over 0.10 GB of documents, nearly all of it on patterns.
Evidence: Two stages took almost all the time. Each form's search ran twice for a text, and words were split by a pattern that looked around every character.
Fix: Texts without a digit or an at sign are dropped first, and a text is cut only when a form occurs in it. Blanks around digits replace the looking around, and word sequences are built only where a wanted one can end.
Effect: at 0.6 GB of input CPU 676 -> 692 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6122 -> 4749 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 18.30 -> 18.30 GB, longest task 101 -> 88 s, peak JVM execution memory of a task 155 -> 155 MB; with hot keys, at 0.6 GB of input CPU 531 -> 476 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -36,13 +36,14 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 MARK, MARK_IN_TEXT = "\ue000", "\ue001"
 CONTEXT_WORDS = 3
 #: Context words are runs of letters or of digits, so that a word ends where an identifier begins, as in "mail:a@b.se".
-BETWEEN_CONTEXT_WORDS = r"[^\p{L}\p{M}\p{N}]+|(?<=[\p{L}\p{M}])(?=\p{N})|(?<=\p{N})(?=[\p{L}\p{M}])"
+BETWEEN_CONTEXT_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 #: The last words of a text read backwards.
 LAST_WORDS = rf"^(?:[^\p{{L}}\p{{M}}\p{{N}}]*+(?:[\p{{L}}\p{{M}}]++|\p{{N}}++)){{0,{CONTEXT_WORDS}}}"
 
 
 def _context_words(text: Column) -> Column:
-    return pieces(F.lower(text), BETWEEN_CONTEXT_WORDS)
+    # Blanks around digits are much cheaper than looking for the ends of letters and digits at every character.
+    return pieces(F.regexp_replace(F.lower(text), r"\p{N}++", " $0 "), BETWEEN_CONTEXT_WORDS)
 
 
 def _cut(text: Column, kind: str) -> Column:
@@ -59,7 +60,7 @@ def _cut(text: Column, kind: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), i.alias("i"), F.length(part).alias("length"), kept.alias("part"))
 
     none = F.array().cast("array<struct<kind:string,i:int,length:int,part:string>>")
-    return F.when(sign & (F.size(parts) > 1), F.transform(parts, described)).otherwise(none)
+    return F.when(sign & text.rlike(FORMS[kind]), F.transform(parts, described)).otherwise(none)
 
 
 def _digits(text: Column) -> Column:
@@ -85,7 +86,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
     the kind ``other`` that overlap a fixed form are left out.
     """
     safe = F.when(F.col("text").contains(MARK), F.translate("text", MARK, MARK_IN_TEXT)).otherwise(F.col("text"))
-    safe = docs.select("doc", safe.alias("text"))
+    # Every form has a digit or an at sign.
+    safe = docs.where(F.col("text").contains("@") | F.col("text").rlike("[0-9]")).select("doc", safe.alias("text"))
     cut = safe.select("doc", F.inline(F.flatten(F.array(*[_cut(F.col("text"), k) for k in FORMS]))))
     # Rows repeated in the input give the same parts; each counts once.
     cut = cut.repartition("doc").dropDuplicates(["doc", "kind", "i"])
@@ -109,12 +111,17 @@ def _patterns() -> Column:
 
 
 def count_contexts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often each of the ``wanted`` word sequences (column ``before``) occurs in all texts: ``before``, ``total``."""
+    """How often each of the ``wanted`` word sequences (column ``before``) occurs in all texts: ``before``, ``total``.
+
+    With each sequence its shorter endings are wanted too, so only words that
+    are wanted by themselves can end one.
+    """
     words = docs.select(_context_words(F.col("text")).alias("words"))
-    runs = words.select(F.explode(F.arrays_zip(*[F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(CONTEXT_WORDS)])).alias("run"))
-    # A run past the end of its text is null and meets no pattern.
-    joined = [F.array_join(F.array(*[F.col("run")[f"w{i}"] for i in range(n)]), " ") for n in range(1, CONTEXT_WORDS + 1)]
-    whole = [F.when(F.col("run")[f"w{n}"].isNotNull(), text) for n, text in enumerate(joined)]
+    # Each word is w0, and w1 and so on are those before it.
+    shifted = [F.concat(F.array_repeat(F.lit(None).cast("string"), i), "words").alias(f"w{i}") for i in range(CONTEXT_WORDS)]
+    runs = words.select(F.inline(F.arrays_zip(*shifted))).join(wanted, F.col("w0") == F.col("before"), "left_semi")
+    # A run that would begin before its text is null and meets no pattern.
+    whole = [F.when(F.col(f"w{n}").isNotNull(), F.concat_ws(" ", *[f"w{i}" for i in range(n, -1, -1)])) for n in range(CONTEXT_WORDS)]
     return runs.select(F.explode(F.array(*whole)).alias("before")).join(wanted, "before").groupBy("before").agg(F.count(F.lit(1)).alias("total"))
 
 

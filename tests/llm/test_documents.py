@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -204,6 +205,26 @@ def test_learned_identifiers_in_groups_of_digits(spark):
     assert all(rows[r.doc][r.start : r.end] == r.match for r in found)
 
 
+def test_context_counts(spark):
+    # Made-up texts, with words that end where digits begin, digits and marks of other scripts, and nothing to count.
+    texts = ["Ring08 RING 08ring", "ring\u0663\u0664x e\u0301t\u00e9 1\u0301", "a a a  a", "--", "", None, "x", "\u00bd ring, 08", "ring ring 08\nring"]
+    words = [regex.findall(r"[\p{L}\p{M}]+|\p{N}+", (t or "").lower()) for t in texts]
+    runs = (w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    expected = Counter(" ".join(run) for run in runs if run[-1] != "x")
+    wanted = spark.createDataFrame([(before,) for before in [*expected, "never seen", "seen"]], "before string")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    counted = {r.before: r.total for r in personal_data.count_contexts(docs, wanted).collect()}
+    assert counted == expected
+
+
+def test_each_form_is_cut_once(spark):
+    """Searching a text for a form is most of the work, so no text is cut twice, and those that can't hold a form aren't cut."""
+    docs = spark.createDataFrame([(1, "a@b.se")], "doc long, text string")
+    plan = personal_data.find_spans(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(regexp_replace(text") == len(personal_data.FORMS)
+    assert plan.index("Generate inline") < plan.index("Filter (Contains(text")
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(2)
     alphabets = {"xx": "abcde ", "yy": "defgh ", "zz": "åäöгд "}
